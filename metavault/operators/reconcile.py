@@ -234,16 +234,16 @@ def drift_by_group_tagged(tagged: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def row_fingerprint(df: DataFrame, columns: list[str], salt: str) -> Column:
-    """A 64-bit hash of whole rows that tells NULL from every value and keeps column positions.
+def canonical_row(df: DataFrame, columns: list[str]) -> Column:
+    """One struct per row that tells NULL from every value and keeps column positions.
 
     Each column enters as (is-NULL flag, value) in column order; maps enter as
     their entries sorted by key, each with its own NULL flag, so entry order
-    does not matter.  Different salts give independent hashes.
+    does not matter.
     """
-    parts: list[Column] = [F.lit(salt)]
     types = {f.name: f.dataType for f in df.schema.fields}
-    for c in columns:
+    fields = []
+    for i, c in enumerate(columns):
         value = _q(c)
         if isinstance(types[c], MapType):
             value = F.transform(
@@ -252,36 +252,49 @@ def row_fingerprint(df: DataFrame, columns: list[str], salt: str) -> Column:
             )
         elif _has_map(types[c]):
             raise ValueError(f"column {c} nests a map; only top-level maps can be fingerprinted")
-        parts.append(F.struct(_q(c).isNull().alias("n"), value.alias("v")))
-    return F.xxhash64(*parts)
+        fields.append(F.struct(_q(c).isNull().alias("n"), value.alias("v")).alias(f"c{i}"))
+    return F.struct(*fields)
+
+
+def row_fingerprint(row: Column, salt: str) -> Column:
+    """A 64-bit hash of a canonical row; different salts give independent hashes."""
+    return F.xxhash64(F.lit(salt), row)
+
+
+# A 64-bit hash is summed as three pieces of at most 22 bits, so the exact
+# sums fit a long for up to 2**41 rows per group and side.
+_PIECES = ((0, (1 << 22) - 1), (22, (1 << 21) - 1), (43, (1 << 21) - 1))
 
 
 def fingerprint_drift_tagged(tagged: DataFrame, group: list[str]) -> DataFrame:
     """Groups whose two versions differ, found from per-group content fingerprints.
 
-    Each version of a group is summarised by its row count and two sums of
-    independent 64-bit row hashes (exact decimal sums, so no overflow).  Only
-    these few numbers per group are shuffled.  Equal bags always give equal
-    summaries, so a reported group truly differs; two different bags give
-    equal summaries only if both hash sums collide.
+    Each version of a group is summarised by its row count and the exact sums
+    of two independent 64-bit row hashes, taken as signed sums (backup minus
+    live) of small pieces of each hash, so they are plain long additions that
+    never overflow.  Only these numbers are shuffled, a few per group and
+    task.  Equal bags always give equal summaries, so a reported group truly
+    differs; different bags give equal summaries only if both hash sums
+    collide.
     """
     values = value_columns(tagged)
     b, l = F.col(BACKUP_COUNT), F.col(LIVE_COUNT)
-    h1 = row_fingerprint(tagged, values, "fingerprint-1").cast("decimal(28,0)")
-    h2 = row_fingerprint(tagged, values, "fingerprint-2").cast("decimal(28,0)")
-    sums = tagged.select(*[_q(g) for g in group], b, l, h1.alias("_h1"), h2.alias("_h2")).groupBy(
-        *[_q(g) for g in group]
-    ).agg(
+    row = canonical_row(tagged, values)
+    sign = (b - l).cast("bigint")
+    pieces = []
+    for salt in ("fingerprint-1", "fingerprint-2"):
+        h = row_fingerprint(row, salt)
+        for shift, mask in _PIECES:
+            pieces.append(F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(mask)) * sign)
+    projected = tagged.select(
+        *[_q(g) for g in group], b, l, *[p.alias(f"_p{i}") for i, p in enumerate(pieces)]
+    )
+    sums = projected.groupBy(*[_q(g) for g in group]).agg(
         F.sum(b).cast("bigint").alias("backup_rows"),
         F.sum(l).cast("bigint").alias("live_rows"),
-        F.sum(F.when(b == 1, F.col("_h1"))).alias("_b1"),
-        F.sum(F.when(l == 1, F.col("_h1"))).alias("_l1"),
-        F.sum(F.when(b == 1, F.col("_h2"))).alias("_b2"),
-        F.sum(F.when(l == 1, F.col("_h2"))).alias("_l2"),
-    )
-    differs = (
-        (F.col("backup_rows") != F.col("live_rows"))
-        | ~F.col("_b1").eqNullSafe(F.col("_l1"))
-        | ~F.col("_b2").eqNullSafe(F.col("_l2"))
+        *[F.sum(f"_p{i}").alias(f"_s{i}") for i in range(len(pieces))],
     )
+    differs = F.col("backup_rows") != F.col("live_rows")
+    for i in range(len(pieces)):
+        differs = differs | (F.col(f"_s{i}") != 0)
     return sums.where(differs).select(*[_q(g) for g in group], "backup_rows", "live_rows")
