@@ -36,9 +36,11 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _pair(spark: SparkSession, data_dir: str, name: str, column: str) -> tuple[str, DataFrame, DataFrame]:
+def _pair(
+    spark: SparkSession, data_dir: str, name: str, column: str, catalog: str | None = None
+) -> tuple[str, DataFrame, DataFrame]:
     """Source catalog C, and the rows of ``name`` for C (backup) and for C_dr (live)."""
-    c = source_catalog(spark, data_dir)
+    c = catalog or source_catalog(spark, data_dir)
     df = _t(spark, data_dir, name)
     return c, df.where(F.col(column) == c), df.where(F.col(column) == replica_of(c))
 
@@ -302,8 +304,8 @@ def compare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 # Drift between C and its replica
 
 
-def _drift(spark: SparkSession, data_dir: str, relation: str, column: str, **rules) -> DataFrame:
-    c, b, l = _pair(spark, data_dir, RELATION_FILES[relation], column)
+def _drift(spark: SparkSession, data_dir: str, relation: str, column: str, catalog: str | None = None, **rules) -> DataFrame:
+    c, b, l = _pair(spark, data_dir, RELATION_FILES[relation], column, catalog)
     return compare.relation_drift(relation, b, l, **rules)
 
 
@@ -321,7 +323,7 @@ def drift_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables drift between C and its replica, views of C excluded from the backup side."""
     c = source_catalog(spark, data_dir)
     views_c = _t(spark, data_dir, "info_views").where(F.col("table_catalog") == c)
-    return _drift(spark, data_dir, "tables", "table_catalog", backup_views=views_c)
+    return _drift(spark, data_dir, "tables", "table_catalog", c, backup_views=views_c)
 
 
 def drift_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +336,7 @@ def drift_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     c = source_catalog(spark, data_dir)
     views_c = _t(spark, data_dir, "info_views").where(F.col("table_catalog") == c)
     failures = filters.capture_failures(_enriched(spark, data_dir)).where(F.col("table_catalog") == c)
-    return _drift(spark, data_dir, "columns", "table_catalog", backup_views=views_c, backup_failures=failures)
+    return _drift(spark, data_dir, "columns", "table_catalog", c, backup_views=views_c, backup_failures=failures)
 
 
 def drift_catalog_privileges(spark: SparkSession, data_dir: str) -> DataFrame:

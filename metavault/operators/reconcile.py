@@ -56,7 +56,7 @@ def _canonical(df: DataFrame) -> tuple[DataFrame, dict[str, DataType]]:
     for field in df.schema.fields:
         if isinstance(field.dataType, MapType):
             maps[field.name] = field.dataType
-            cols.append(F.array_sort(F.map_entries(_q(field.name))).alias(field.name))
+            cols.append(F.sort_array(F.map_entries(_q(field.name))).alias(field.name))
         elif _has_map(field.dataType):
             raise ValueError(f"column {field.name} nests a map; only top-level maps can be compared")
         else:
@@ -247,7 +247,7 @@ def canonical_row(df: DataFrame, columns: list[str]) -> Column:
         value = _q(c)
         if isinstance(types[c], MapType):
             value = F.transform(
-                F.array_sort(F.map_entries(value)),
+                F.sort_array(F.map_entries(value)),
                 lambda e: F.struct(e["key"].alias("k"), e["value"].isNull().alias("n"), e["value"].alias("v")),
             )
         elif _has_map(types[c]):

@@ -156,3 +156,40 @@ def test_view_levels_match_a_brute_force_topological_order(spark):
     assert {k: out[k].restore_level for k in expected} == expected
     assert all(out[k].in_cycle and out[k].restore_level is None for k in "xyz")
     assert out["b"].view_dependencies == 2
+
+
+def test_null_equals_none_text_only_after_normalising(spark):
+    from metavault.functions.normalize import normalize_nulls
+    from metavault.operators import reconcile
+
+    backup = spark.createDataFrame([("s", None)], "schema_name string, schema_owner string")
+    live = spark.createDataFrame([("s", "None")], "schema_name string, schema_owner string")
+    assert reconcile.drift(backup, live).count() == 2
+    assert reconcile.drift(normalize_nulls(backup), normalize_nulls(live)).count() == 0
+    b, l = compare.comparison_pair("schemata", backup, live)
+    assert reconcile.drift(b, l).count() == 0
+
+
+def test_relation_named_table_gets_the_default_rule(spark):
+    rows = spark.createDataFrame(
+        [("c", "information_schema", "x", "o", "keep")], "table_catalog string, table_schema string, table_name string, table_owner string, ddl string"
+    )
+    b, l = compare.comparison_pair("table", rows, rows)
+    assert "ddl" in b.columns and l.count() == 1
+    b, l = compare.comparison_pair("tables", rows, rows)
+    assert "ddl" not in b.columns and l.count() == 0
+
+
+def test_empty_inputs_give_typed_empty_failures_and_exports(spark, tmp_path):
+    from metavault.sources.views_export import export_views
+
+    attempts = spark.createDataFrame(
+        [], "table_catalog string, table_schema string, table_name string, target_catalog string, attempt int, error string, attempted_at timestamp"
+    )
+    rel, describe, ddl = catalog(spark)
+    enriched = enrich.attach_table_ddl(rel["tables"], describe, ddl)
+    written = restore.write_failures(attempts, enriched, str(tmp_path))
+    assert written.count() == 0
+    assert written.columns == ["table_catalog", "table_schema", "table_name", "target_catalog", "error", "ddl"]
+    none = export_views(rel["views"].where("false"), ddl, "src", location=str(tmp_path), save=True)
+    assert none.count() == 0 and none.columns == ["view_schema", "view_name", "ddl"]
