@@ -65,6 +65,17 @@ def ledger_drift_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.drift_by_group_tagged(_tagged(spark, data_dir), PARTITION_COLUMNS)
 
 
+def ledger_drift_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: both copies' counts and the exact missing and extra totals, to see whose entries drifted."""
+    return reconcile.drift_by_group_tagged(_tagged(spark, data_dir), ["account_id"])
+
+
+def replica_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day (UTC): both copies' counts and the exact missing and extra totals, to see replication lag."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("loaded_at")) / 86_400_000_000).cast("int")).alias("load_date")
+    return reconcile.drift_by_group_tagged(_tagged(spark, data_dir), [day])
+
+
 def approx_partition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions whose copies differ, found by comparing per-partition content fingerprints."""
     return reconcile.fingerprint_drift_tagged(_tagged(spark, data_dir), PARTITION_COLUMNS)

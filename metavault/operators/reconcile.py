@@ -224,11 +224,19 @@ def compare_verdict(backup: DataFrame, live: DataFrame, relation: str) -> DataFr
     return verdict_tagged(tag_sides(backup, live), relation)
 
 
-def drift_by_group_tagged(tagged: DataFrame, group: list[str]) -> DataFrame:
-    """Per group (e.g. data partition): both counts and the exact missing and extra totals."""
+def drift_by_group_tagged(tagged: DataFrame, group: list[str | Column]) -> DataFrame:
+    """Per group (a data partition, an account, a day): both counts and the exact missing and extra totals.
+
+    ``group`` holds column names or expressions over the compared columns;
+    every row value belongs to exactly one group, so the totals over all
+    groups equal the verdict's.  The second aggregation is map-side combined,
+    so a group holding a large share of the rows adds one row per task to
+    the shuffle.
+    """
     counts = bag_counts(tagged)
+    keys = [_q(g) if isinstance(g, str) else g for g in group]
     return (
-        counts.groupBy(*[_q(g) for g in group])
+        counts.groupBy(*keys)
         .agg(*_totals(counts))
         .withColumn("content_match", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
     )
