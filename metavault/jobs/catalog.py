@@ -160,7 +160,7 @@ def attach_view_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """C's tables rows taking owner and comment from the matching replica rows."""
-    c, target, updates = _pair(spark, data_dir, "info_tables", "table_catalog")
+    _, target, updates = _pair(spark, data_dir, "info_tables", "table_catalog")
     return enrich.merge_update(target, updates, ["table_schema", "table_name"], ["table_owner", "comment"])
 
 
@@ -292,20 +292,28 @@ def _live_relations(spark: SparkSession, data_dir: str, catalog: str) -> dict[st
     return {name: snapshot.scope_rows(df, catalog) for name, df in load_relations(spark, data_dir).items()}
 
 
-def compare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up C, then compare its replica C_dr with the backup: one verdict row per relation."""
+def _compare_with_backup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     c, root, _ = _backup_into_new_root(spark, data_dir)
     live = _live_relations(spark, data_dir, replica_of(c))
     names = live["tables"].where(F.col("table_schema") == INFO_SCHEMA).select(F.col("table_name").alias("relation_name"))
-    verdicts, _ = compare.compare_catalog(_read_backup(spark, root), live, names)
-    return verdicts
+    return compare.compare_catalog(_read_backup(spark, root), live, names)
+
+
+def compare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up C, then compare its replica C_dr with the backup: one verdict row per relation."""
+    return _compare_with_backup(spark, data_dir)[0]
+
+
+def catalog_drift_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up C, then list every drifted value of every relation between the backup and C_dr."""
+    return compare.drift_rows(_compare_with_backup(spark, data_dir)[1])
 
 
 # Drift between C and its replica
 
 
 def _drift(spark: SparkSession, data_dir: str, relation: str, column: str, catalog: str | None = None, **rules) -> DataFrame:
-    c, b, l = _pair(spark, data_dir, RELATION_FILES[relation], column, catalog)
+    _, b, l = _pair(spark, data_dir, RELATION_FILES[relation], column, catalog)
     return compare.relation_drift(relation, b, l, **rules)
 
 
@@ -359,7 +367,7 @@ def drift_table_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_relation_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information-schema relation names listed for only one of C and C_dr."""
-    c, b, l = _pair(spark, data_dir, "info_tables", "table_catalog")
+    _, b, l = _pair(spark, data_dir, "info_tables", "table_catalog")
     live_names = l.where(F.col("table_schema") == INFO_SCHEMA).select(F.col("table_name").alias("relation_name"))
     return catalog_checks.compare_relation_sets(live_names, b)
 
@@ -382,13 +390,13 @@ def gate_all_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables of C and its replica whose owner differs."""
-    c, b, l = _pair(spark, data_dir, "info_tables", "table_catalog")
+    _, b, l = _pair(spark, data_dir, "info_tables", "table_catalog")
     return catalog_checks.owner_drift(b, l)
 
 
 def column_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of C and its replica whose data type changed."""
-    c, b, l = _pair(spark, data_dir, "info_columns", "table_catalog")
+    _, b, l = _pair(spark, data_dir, "info_columns", "table_catalog")
     return catalog_checks.column_type_drift(b, l)
 
 

@@ -114,3 +114,26 @@ def compare_catalog(
         verdict = reconcile.verdict_tagged(tagged, relation)
         verdicts = verdict if verdicts is None else verdicts.unionByName(verdict)
     return verdicts, drifts
+
+
+def drift_rows(drifts: dict[str, DataFrame]) -> DataFrame:
+    """All relations' drift in one table: relation, the compared values as JSON text, side and n.
+
+    NULLs are written as JSON nulls so every compared column appears.
+    """
+    parts = []
+    for relation in sorted(drifts):
+        d = drifts[relation]
+        values = [c for c in d.columns if c not in ("side", "n")]
+        parts.append(
+            d.select(
+                F.lit(relation).alias("relation"),
+                F.to_json(F.struct(*[F.col(f"`{c}`") for c in values]), {"ignoreNullFields": "false"}).alias("row"),
+                "side",
+                "n",
+            )
+        )
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
