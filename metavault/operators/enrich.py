@@ -81,7 +81,7 @@ def attach_table_ddl(tables: DataFrame, describe_rows: DataFrame, ddl_texts: Dat
     )
     ddl = F.when(candidate & captured, F.col("captured_ddl")).when(candidate, F.lit(None)).otherwise(F.lit(NO_DEFINITION))
     return joined.select(
-        *[storage.alias(c) if c == "storage_sub_directory" else F.col(f"`{c}`") for c in tables.columns],
+        *[storage.alias(c) if c == "storage_sub_directory" else f"`{c}`" for c in tables.columns],
         ddl.cast("string").alias("ddl"),
     )
 
@@ -90,7 +90,7 @@ def attach_view_ddl(views: DataFrame, ddl_texts: DataFrame) -> DataFrame:
     """Give each view its captured definition, or 'None' when there is no capture."""
     joined = views.join(distinct_captures(ddl_texts), KEY, "left")
     return joined.select(
-        *[F.col(f"`{c}`") for c in views.columns], F.coalesce(F.col("captured_ddl"), F.lit(NO_DEFINITION)).alias("ddl")
+        *[f"`{c}`" for c in views.columns], F.coalesce(F.col("captured_ddl"), F.lit(NO_DEFINITION)).alias("ddl")
     )
 
 
@@ -127,7 +127,7 @@ def exclude_pairs(df: DataFrame, exclusions: DataFrame) -> DataFrame:
 
     Rows with a NULL schema or name never match and are kept.
     """
-    return df.join(exclusions.select(*PAIR), PAIR, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
+    return df.join(exclusions.select(*PAIR), PAIR, "left_anti").select(*[f"`{c}`" for c in df.columns])
 
 
 def exclude_views(df: DataFrame, views: DataFrame) -> DataFrame:

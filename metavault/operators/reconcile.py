@@ -29,6 +29,11 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _n(name: str) -> str:
+    """A quoted column name; passing names as text saves a JVM round trip per column."""
+    return f"`{name}`"
+
+
 def _has_map(data_type: DataType) -> bool:
     if isinstance(data_type, MapType):
         return True
@@ -46,7 +51,7 @@ def align_columns(backup: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFr
     only_l = [c for c in l if c not in b]
     if only_b or only_l:
         raise ValueError(f"compared relations differ in columns: backup only {only_b}, live only {only_l}")
-    return backup, live.select(*[_q(c) for c in b])
+    return backup, live.select(*[_n(c) for c in b])
 
 
 def _canonical(df: DataFrame) -> tuple[DataFrame, dict[str, DataType]]:
@@ -60,16 +65,14 @@ def _canonical(df: DataFrame) -> tuple[DataFrame, dict[str, DataType]]:
         elif _has_map(field.dataType):
             raise ValueError(f"column {field.name} nests a map; only top-level maps can be compared")
         else:
-            cols.append(_q(field.name))
+            cols.append(_n(field.name))
     return (df.select(*cols) if maps else df), maps
 
 
 def _restore_maps(df: DataFrame, maps: dict[str, DataType]) -> DataFrame:
     if not maps:
         return df
-    return df.select(
-        *[F.map_from_entries(_q(c)).alias(c) if c in maps else _q(c) for c in df.columns]
-    )
+    return df.select(*[F.map_from_entries(_q(c)).alias(c) if c in maps else _n(c) for c in df.columns])
 
 
 def tag_sides(backup: DataFrame, live: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def tag_by_column(df: DataFrame, side_column: str, backup_value: str, live_value
     """
     side = F.col(side_column)
     return df.where(side.isin(backup_value, live_value)).select(
-        *[_q(c) for c in df.columns if c != side_column],
+        *[_n(c) for c in df.columns if c != side_column],
         (side == F.lit(backup_value)).cast("int").alias(BACKUP_COUNT),
         (side == F.lit(live_value)).cast("int").alias(LIVE_COUNT),
     )
@@ -105,7 +108,7 @@ def bag_counts(tagged: DataFrame) -> DataFrame:
     values use :func:`drift_from_counts` which turns them back into maps.
     """
     canonical, _ = _canonical(tagged)
-    return canonical.groupBy(*[_q(c) for c in value_columns(tagged)]).agg(
+    return canonical.groupBy(*[_n(c) for c in value_columns(tagged)]).agg(
         F.sum(BACKUP_COUNT).alias(BACKUP_COUNT), F.sum(LIVE_COUNT).alias(LIVE_COUNT)
     )
 
@@ -119,7 +122,7 @@ def drift_from_counts(counts: DataFrame, maps: dict[str, DataType]) -> DataFrame
     b, l = F.col(BACKUP_COUNT), F.col(LIVE_COUNT)
     values = [c for c in counts.columns if c not in (BACKUP_COUNT, LIVE_COUNT)]
     drifted = counts.where(b != l).select(
-        *[_q(c) for c in values],
+        *[_n(c) for c in values],
         F.when(b > l, F.lit("backup_only")).otherwise(F.lit("live_only")).alias("side"),
         F.abs(b - l).cast("bigint").alias("n"),
     )

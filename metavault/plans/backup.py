@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from metavault.operators.enrich import attach_table_ddl, attach_view_ddl
-from metavault.operators.filters import KEY, scope_to_catalog
-from metavault.sources.snapshot import read_snapshot, scope_rows, snapshot_relations, write_snapshot
+from metavault.operators.filters import KEY
+from metavault.sources.snapshot import read_snapshot, scope_rows, write_snapshots
 
 
 def backup_catalog(
@@ -22,12 +22,10 @@ def backup_catalog(
     anything is written, so nothing is read back and rewritten in place.  A
     rerun into the same root replaces every relation.
     """
-    snapshot_relations(relations, catalog, root)
-    write_snapshot(scope_to_catalog(relations["catalogs"], catalog), root, "catalogs")
-    write_snapshot(scope_to_catalog(relations["schemata"], catalog), root, "schemata")
-    tables = attach_table_ddl(scope_rows(relations["tables"], catalog), describe_rows, ddl_texts)
-    written = write_snapshot(tables, root, "tables")
-    write_snapshot(attach_view_ddl(scope_rows(relations["views"], catalog), ddl_texts), root, "views")
+    scoped = {name: scope_rows(df, catalog) for name, df in relations.items()}
+    scoped["tables"] = attach_table_ddl(scoped["tables"], describe_rows, ddl_texts)
+    scoped["views"] = attach_view_ddl(scoped["views"], ddl_texts)
+    written = write_snapshots(scoped, root)["tables"]
     return (
         written.where((F.col("table_type") == "EXTERNAL") & (F.col("storage_sub_directory") == "ERROR"))
         .select(*KEY, "table_type", "storage_sub_directory")

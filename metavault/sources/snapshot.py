@@ -8,6 +8,8 @@ relation; give each backup its own root when an atomic set is needed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,6 +57,22 @@ def write_snapshot(df: DataFrame, root: str, name: str, fmt: str = DEFAULT_FORMA
     return read_snapshot(df.sparkSession, root, name, fmt, df.schema)
 
 
+# Independent relation writes submitted at once; each is its own distributed job.
+CONCURRENT_WRITES = 4
+
+
+def write_snapshots(relations: dict[str, DataFrame], root: str, fmt: str = DEFAULT_FORMAT) -> dict[str, DataFrame]:
+    """Write several relations under ``root`` concurrently; return each read back by path.
+
+    The writes are independent Spark jobs submitted from a few driver
+    threads, so small relations do not wait for each other and large ones
+    share the cluster.  Any failed write raises after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(write_snapshot, df, root, name, fmt) for name, df in relations.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def scope_rows(df: DataFrame, catalog: str) -> DataFrame:
     """Keep the rows of one catalog, by ``table_catalog`` or ``catalog_name``."""
     for column in ("table_catalog", "catalog_name"):
@@ -80,12 +98,12 @@ def snapshot_relations(
     from the written copy.  Each write is one distributed job; empty
     relations are still written with their schema.
     """
-    counted = []
-    for name in sorted(relations):
-        if name in exclude:
-            continue
-        written = write_snapshot(scope_rows(relations[name], catalog), root, name, fmt)
-        counted.append(written.groupBy().count().select(F.lit(name).alias("relation"), F.col("count").alias("rows")))
+    chosen = {name: scope_rows(df, catalog) for name, df in sorted(relations.items()) if name not in exclude}
+    written = write_snapshots(chosen, root, fmt)
+    counted = [
+        df.groupBy().count().select(F.lit(name).alias("relation"), F.col("count").alias("rows"))
+        for name, df in written.items()
+    ]
     if not counted:
         spark = next(iter(relations.values())).sparkSession
         return spark.createDataFrame([], "relation string, rows bigint")
