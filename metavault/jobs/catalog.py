@@ -288,6 +288,14 @@ def restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore.restore_plan(saved, saved["tables"], c, t, managed_location(t), test_mode=True)
 
 
+def restore_plan_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up C, then plan its production restore into C_dr: locations kept, partitions recovered where needed."""
+    c, root, _ = _backup_into_new_root(spark, data_dir)
+    saved = _read_backup(spark, root)
+    t = replica_of(c)
+    return restore.restore_plan(saved, saved["tables"], c, t, managed_location(t), test_mode=False)
+
+
 def _live_relations(spark: SparkSession, data_dir: str, catalog: str) -> dict[str, DataFrame]:
     return {name: snapshot.scope_rows(df, catalog) for name, df in load_relations(spark, data_dir).items()}
 
