@@ -46,15 +46,18 @@ def compare_relation_sets(live_names: DataFrame, backup_tables: DataFrame) -> Da
 
 
 def owner_drift(backup_tables: DataFrame, live_tables: DataFrame) -> DataFrame:
-    """Tables in both versions, outside information_schema, whose owner differs (NULL equals NULL)."""
+    """Tables in both versions, outside information_schema, whose owner differs (NULL equals NULL).
+
+    Each side is first reduced to its distinct owners per table, so repeated
+    copies of a row cannot multiply into pairs in the join.
+    """
     user = F.col("table_schema") != INFORMATION_SCHEMA
-    b = backup_tables.where(user).select(*PAIR, F.col("table_owner").alias("backup_owner"))
-    l = live_tables.where(user).select(*PAIR, F.col("table_owner").alias("live_owner"))
+    b = backup_tables.where(user).select(*PAIR, F.col("table_owner").alias("backup_owner")).distinct()
+    l = live_tables.where(user).select(*PAIR, F.col("table_owner").alias("live_owner")).distinct()
     return (
         b.join(l, PAIR, "inner")
         .where(~F.col("backup_owner").eqNullSafe(F.col("live_owner")))
         .select(*PAIR, "backup_owner", "live_owner")
-        .distinct()
     )
 
 
