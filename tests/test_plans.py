@@ -193,3 +193,15 @@ def test_empty_inputs_give_typed_empty_failures_and_exports(spark, tmp_path):
     assert written.columns == ["table_catalog", "table_schema", "table_name", "target_catalog", "error", "ddl"]
     none = export_views(rel["views"].where("false"), ddl, "src", location=str(tmp_path), save=True)
     assert none.count() == 0 and none.columns == ["view_schema", "view_name", "ddl"]
+
+
+def test_null_owner_gives_no_statement_and_null_comment_no_clause(spark):
+    rel, describe, ddl = catalog(spark)
+    rel = dict(rel)
+    rel["catalogs"] = spark.createDataFrame([("src", None, None)], CATALOGS)
+    rel["schemata"] = spark.createDataFrame([("src", "sales", None, None)], SCHEMATA)
+    enriched = enrich.attach_table_ddl(rel["tables"], describe, ddl)
+    owners = restore.plan_owners(rel["catalogs"], rel["schemata"], enriched, "src", "dst")
+    assert [r.phase for r in owners.collect()] == [70]
+    spaces = statements(restore.plan_namespaces(rel["catalogs"], rel["schemata"], "src", "dst", "s3://m"))
+    assert spaces == [(10, "CREATE CATALOG `dst` MANAGED LOCATION 's3://m'"), (30, "CREATE SCHEMA `dst`.`sales`")]
