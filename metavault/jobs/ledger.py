@@ -81,6 +81,11 @@ def approx_partition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.fingerprint_drift_tagged(_tagged(spark, data_dir), PARTITION_COLUMNS)
 
 
+def reconcile_drifting_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger drift rows, compared exactly only in the year-month partitions whose fingerprints differ."""
+    return reconcile.drift_in_flagged_groups(_tagged(spark, data_dir), PARTITION_COLUMNS)
+
+
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the primary copy at a new location partitioned by year and month; read it back."""
     location = new_run_root(spark, "ledger-location")

@@ -27,7 +27,7 @@ _CATALOG = [
 _LEDGER = [
     "append_rows", "approx_partition_drift", "compare_counts", "compare_verdict", "extra_rows",
     "incremental_ledger_backup", "ledger_drift_by_account", "ledger_drift_by_partition", "missing_rows",
-    "reconcile_ledger", "replica_load_lag", "snapshot_ledger", "write_partitioned",
+    "reconcile_drifting_partitions", "reconcile_ledger", "replica_load_lag", "snapshot_ledger", "write_partitioned",
 ]
 _STREAMS = ["stream_ledger_ingest", "stream_partition_counts", "stream_restore_status"]
 

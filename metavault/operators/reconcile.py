@@ -309,3 +309,18 @@ def fingerprint_drift_tagged(tagged: DataFrame, group: list[str]) -> DataFrame:
     for i in range(len(pieces)):
         differs = differs | (F.col(f"_s{i}") != 0)
     return sums.where(differs).select(*[_q(g) for g in group], "backup_rows", "live_rows")
+
+
+def drift_in_flagged_groups(tagged: DataFrame, group: list[str]) -> DataFrame:
+    """Drift rows computed exactly, but only inside groups whose fingerprints differ.
+
+    The fingerprint pass shuffles a few numbers per group; the exact pass
+    then reads and shuffles only the rows of flagged groups.  When the table
+    is stored partitioned by ``group``, the semi-join lets Spark prune the
+    unflagged partitions from the second scan.  A group left out has equal
+    fingerprints, which for different bags needs two 64-bit hash-sum
+    collisions at once.
+    """
+    flagged = fingerprint_drift_tagged(tagged, group).select(*[_n(g) for g in group])
+    narrowed = tagged.join(flagged, group, "left_semi").select(*[_n(c) for c in tagged.columns])
+    return drift_tagged(narrowed)

@@ -120,3 +120,26 @@ def test_fingerprint_tells_nulls_positions_and_ignores_map_order(spark):
         tagged = reconcile.tag_sides(spark.createDataFrame(b, schema), spark.createDataFrame(l, schema))
         found = reconcile.fingerprint_drift_tagged(tagged, ["g"]).count()
         assert found == (1 if differs else 0), (b, l)
+
+
+def test_flagged_partitions_are_pruned_and_exact(spark, tmp_path):
+    import contextlib
+    import io
+
+    rows = [(i, f"m{i}", 2026, m, s) for m in range(1, 5) for i in range(20) for s in ("primary", "replica")]
+    rows = [r for r in rows if not (r[3] == 3 and r[0] == 7 and r[4] == "replica")]
+    spark.createDataFrame(rows, "entry_id int, memo string, year int, month int, site string").write.partitionBy(
+        "year", "month"
+    ).parquet(str(tmp_path / "ledger"))
+    tagged = reconcile.tag_by_column(spark.read.parquet(str(tmp_path / "ledger")), "site", "primary", "replica")
+    out = reconcile.drift_in_flagged_groups(tagged, ["year", "month"])
+    assert [tuple(r) for r in out.collect()] == [(7, "m7", 2026, 3, "backup_only", 1)]
+    assert rows_of(out) == rows_of(reconcile.drift_tagged(tagged))
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        out.explain()
+    assert "dynamicpruning" in text.getvalue()
+
+
+def rows_of(df):
+    return Counter(tuple(r) for r in df.collect())
