@@ -10,8 +10,14 @@ from pyspark.sql.types import StructType
 from metavault.session import local_path
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read Parquet files arriving under ``path`` as a stream.
+# Bounds each micro-batch so a large backlog is worked off in several batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Read Parquet files arriving under ``path`` as a stream, at most ``max_files_per_trigger`` per batch.
 
     A path naming a single file is turned into a one-file glob, which the
     streaming file source accepts where it rejects a plain file path.

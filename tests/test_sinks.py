@@ -115,3 +115,11 @@ def test_validate_snapshot_reports_missing_relations_and_columns(spark, tmp_path
     out = {r.relation: r for r in backup.validate_snapshot(spark, root).collect()}
     assert out["catalogs"].present and out["catalogs"].missing_columns == ["comment"] and not out["catalogs"].ok
     assert not out["tables"].present and not out["tables"].ok
+
+
+def test_run_roots_are_new_folders_below_the_checkpoint_root(spark):
+    from metavault.session import checkpoint_root, new_run_root
+
+    base = checkpoint_root(spark)
+    a, b = new_run_root(spark, "x"), new_run_root(spark, "x")
+    assert a != b and a.startswith(base + "/") and b.startswith(base + "/")

@@ -36,7 +36,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     land(spark, batch1, LEDGER, landing, "part1")
 
     def run():
-        stream = file_stream(spark, f"{landing}/*", schema).where(F.col("site") == "primary").drop("site")
+        stream = file_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1).where(F.col("site") == "primary").drop("site")
         ledger_stream.ingest(stream, f"{out}/data", f"{out}/checkpoint", ["year", "month"]).awaitTermination()
         return stream.schema
 
@@ -63,7 +63,7 @@ def test_streamed_restore_status_equals_batch(spark, tmp_path):
     schema = spark.createDataFrame([], ATTEMPTS).schema
 
     def run():
-        stream = file_stream(spark, f"{landing}/*", schema)
+        stream = file_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1)
         state_log.write_updates(restore_stream.restore_state(stream), f"{out}/log", f"{out}/checkpoint").awaitTermination()
 
     for i, r in enumerate(rows[:3]):
