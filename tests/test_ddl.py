@@ -13,6 +13,7 @@ def apply(spark, column_fn, texts, *extra):
     return [r[0] for r in df.select(column_fn(F.col("ddl"), *extra)).collect()]
 
 
+# A made-up captured definition with tricky quoting, for the test.
 TABLE = (
     "CREATE TABLE src.sales.orders (\n"
     "  id INT COMMENT 'see src.sales and TBLPROPERTIES',\n"

@@ -22,6 +22,7 @@ def by_name(df):
 
 
 def test_attach_table_ddl_marks_failures_and_keeps_others(spark):
+    # Catalog rows and storage paths are made up for the test.
     tables = spark.createDataFrame(
         [
             ("c", "s", "ok", "EXTERNAL", "o", None, "DELTA", None),

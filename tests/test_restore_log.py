@@ -17,6 +17,7 @@ def ts(n):
 
 
 def log(spark):
+    """A made-up attempt log for the test."""
     rows = [
         # retried then succeeded
         ("c", "s", "a", "c_dr", 1, "boom", ts(1)),

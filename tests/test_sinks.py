@@ -24,6 +24,7 @@ def ledger(spark, rows):
 
 
 def row(i, day, year=2026, month=1, memo="m"):
+    """A made-up ledger row for the test."""
     return (i, memo, {"k": str(i)} if i % 2 else None, dt.datetime(2026, 1, 1) + dt.timedelta(days=day), year, month)
 
 

@@ -28,6 +28,7 @@ def land(spark, rows, schema, folder, name):
 
 
 def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
+    # Ledger rows arriving in two files are made up for the test.
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     t = dt.datetime(2026, 1, 1)
     batch1 = [(1, "a", t, 2026, 1, "primary"), (1, "a", t, 2026, 1, "primary"), (2, None, t, 2026, 2, "replica")]
