@@ -14,7 +14,7 @@ from metavault.functions import ddl as ddl_text
 from metavault.functions.normalize import drop_volatile as drop_volatile_columns
 from metavault.functions.normalize import normalize_nulls as normalize_null_strings
 from metavault.jobs.params import managed_location, replica_of, replicated_catalogs, source_catalog
-from metavault.operators import catalog_checks, enrich, filters, restore_log
+from metavault.operators import catalog_audit, enrich, filters, restore_log
 from metavault.plans import backup, compare, restore, teardown, views
 from metavault.session import new_run_root
 from metavault.sources import snapshot
@@ -377,7 +377,7 @@ def compare_relation_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information-schema relation names listed for only one of C and C_dr."""
     _, b, l = _pair(spark, data_dir, "info_tables", "table_catalog")
     live_names = l.where(F.col("table_schema") == INFO_SCHEMA).select(F.col("table_name").alias("relation_name"))
-    return catalog_checks.compare_relation_sets(live_names, b)
+    return catalog_audit.compare_relation_sets(live_names, b)
 
 
 def gate_all_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,19 +393,19 @@ def gate_all_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     with_replica = replicated_catalogs(tables).select(F.col("catalog").alias("group"))
     names = backup.unionByName(live).join(with_replica, "group", "left_semi")
-    return catalog_checks.relation_name_gate(names).select(F.col("group").alias("catalog"), "relation_name", "side")
+    return catalog_audit.relation_name_gate(names).select(F.col("group").alias("catalog"), "relation_name", "side")
 
 
 def owner_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables of C and its replica whose owner differs."""
     _, b, l = _pair(spark, data_dir, "info_tables", "table_catalog")
-    return catalog_checks.owner_drift(b, l)
+    return catalog_audit.owner_drift(b, l)
 
 
 def column_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of C and its replica whose data type changed."""
     _, b, l = _pair(spark, data_dir, "info_columns", "table_catalog")
-    return catalog_checks.column_type_drift(b, l)
+    return catalog_audit.column_type_drift(b, l)
 
 
 def replica_missing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,7 +413,7 @@ def replica_missing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     c = source_catalog(spark, data_dir)
     planned = restore.planned_tables(_enriched(spark, data_dir), c)
     live = _t(spark, data_dir, "info_tables").where(F.col("table_catalog") == replica_of(c))
-    return catalog_checks.missing_in_replica(planned, live)
+    return catalog_audit.missing_in_replica(planned, live)
 
 
 def orphan_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,13 +422,13 @@ def orphan_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     grants = filters.direct_grants(_t(spark, data_dir, "info_table_privileges"), "table").where(F.col("table_catalog") == c)
     planned = restore.planned_tables(_enriched(spark, data_dir), c)
     tables_c = _t(spark, data_dir, "info_tables").where(F.col("table_catalog") == c)
-    return catalog_checks.orphan_grants(grants, planned, tables_c)
+    return catalog_audit.orphan_grants(grants, planned, tables_c)
 
 
 def backup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog: objects, candidates, failures, restorable and skipped tables, views."""
     views_enriched = enrich.attach_view_ddl(_t(spark, data_dir, "info_views"), _t(spark, data_dir, "ddl_captures"))
-    return catalog_checks.backup_coverage(_enriched(spark, data_dir), views_enriched)
+    return catalog_audit.backup_coverage(_enriched(spark, data_dir), views_enriched)
 
 
 def view_dependency_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from metavault.functions.normalize import VOLATILE_COLUMN_DETAILS, VOLATILE_COLUMNS, normalize_nulls
 from metavault.operators import reconcile
-from metavault.operators.catalog_checks import compare_relation_sets
+from metavault.operators.catalog_audit import compare_relation_sets
 from metavault.operators.enrich import exclude_failed, exclude_views
 from metavault.operators.filters import INFORMATION_SCHEMA, capture_failures
 
