@@ -205,3 +205,45 @@ def test_null_owner_gives_no_statement_and_null_comment_no_clause(spark):
     assert [r.phase for r in owners.collect()] == [70]
     spaces = statements(restore.plan_namespaces(rel["catalogs"], rel["schemata"], "src", "dst", "s3://m"))
     assert spaces == [(10, "CREATE CATALOG `dst` MANAGED LOCATION 's3://m'"), (30, "CREATE SCHEMA `dst`.`sales`")]
+
+
+def test_backup_rerun_replaces_and_conflicts_fail(spark, tmp_path):
+    import os
+
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    rel, describe, ddl = catalog(spark)
+    root = str(tmp_path / "backup")
+    backup.backup_catalog(rel, describe, ddl, "src", root)
+    assert sorted(os.listdir(root)) == sorted(RELATION_FILES)
+    fewer = dict(rel)
+    fewer["columns"] = rel["columns"].where("table_name = 'orders'")
+    backup.backup_catalog(fewer, describe, ddl, "src", root)
+    assert snapshot.read_snapshot(spark, root, "columns").count() == 1
+    clash = ddl.unionByName(spark.createDataFrame([("src", "sales", "orders", "CREATE TABLE other")], DDL))
+    with pytest.raises((PySparkException, Py4JJavaError), match="conflicting"):
+        backup.backup_catalog(rel, describe, clash, "src", str(tmp_path / "other"))
+
+
+def test_snapshot_relations_leaves_specially_handled_relations_unwritten(spark, tmp_path):
+    import os
+
+    rel, _, _ = catalog(spark)
+    counts = {r.relation: r.rows for r in snapshot.snapshot_relations(rel, "src", str(tmp_path)).collect()}
+    assert counts == {"catalog_privileges": 2, "columns": 3, "schema_privileges": 2, "table_privileges": 2}
+    assert sorted(os.listdir(tmp_path)) == sorted(counts)
+
+
+def test_write_failures_replaces_the_previous_relation(spark, tmp_path):
+    import datetime as dt
+
+    schema = "table_catalog string, table_schema string, table_name string, target_catalog string, attempt int, error string, attempted_at timestamp"
+    rel, describe, ddl = catalog(spark)
+    enriched = enrich.attach_table_ddl(rel["tables"], describe, ddl)
+    t = dt.datetime(2026, 1, 1)
+    first = spark.createDataFrame([("src", "sales", "orders", "dst", 1, "boom", t)], schema)
+    rows = restore.write_failures(first, enriched, str(tmp_path)).collect()
+    assert [(r.error, r.ddl.startswith("CREATE TABLE IF NOT EXISTS dst.sales.orders")) for r in rows] == [("boom", True)]
+    second = first.unionByName(spark.createDataFrame([("src", "sales", "orders", "dst", 2, None, t)], schema))
+    assert restore.write_failures(second, enriched, str(tmp_path)).count() == 0

@@ -76,3 +76,26 @@ def test_streamed_restore_status_equals_batch(spark, tmp_path):
     state = state_log.read_current(spark, f"{out}/log", GROUP, restore_stream.STATE_SCHEMA)
     streamed = restore_stream.status_from_state(state)
     assert bag(streamed) == bag(restore_status(spark.createDataFrame(rows, ATTEMPTS)))
+
+
+def test_partition_counts_resume_from_checkpoint(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    t = dt.datetime(2026, 1, 1)
+    schema = spark.createDataFrame([], LEDGER).schema
+    batches = [
+        [(1, "a", t, 2026, 1, "primary"), (1, "a", t, 2026, 1, "primary")],
+        [(2, "b", t, 2026, 1, "primary"), (3, None, t, None, None, None)],
+        [(4, "c", t, 2026, 1, "replica")],
+    ]
+
+    def run():
+        stream = file_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1)
+        state_log.write_updates(ledger_stream.partition_counts(stream), f"{out}/log", f"{out}/checkpoint").awaitTermination()
+
+    for i, rows in enumerate(batches):
+        land(spark, rows, LEDGER, landing, f"p{i}")
+        run()
+    current = state_log.read_current(
+        spark, f"{out}/log", ledger_stream.PARTITION_COUNT_KEYS, ledger_stream.partition_counts_schema(schema)
+    )
+    assert bag(current) == Counter({("primary", 2026, 1, 3): 1, (None, None, None, 1): 1, ("replica", 2026, 1, 1): 1})
