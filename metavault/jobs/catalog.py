@@ -300,7 +300,7 @@ def _live_relations(spark: SparkSession, data_dir: str, catalog: str) -> dict[st
     return {name: snapshot.scope_rows(df, catalog) for name, df in load_relations(spark, data_dir).items()}
 
 
-def _compare_with_backup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _compare_with_backup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     c, root, _ = _backup_into_new_root(spark, data_dir)
     live = _live_relations(spark, data_dir, replica_of(c))
     names = live["tables"].where(F.col("table_schema") == INFO_SCHEMA).select(F.col("table_name").alias("relation_name"))
@@ -314,7 +314,7 @@ def compare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_drift_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up C, then list every drifted value of every relation between the backup and C_dr."""
-    return compare.drift_rows(_compare_with_backup(spark, data_dir)[1])
+    return _compare_with_backup(spark, data_dir)[1]
 
 
 # Drift between C and its replica

@@ -20,7 +20,7 @@ external tables; ``symmetric=True`` applies each row exclusion to both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metavault.functions.normalize import VOLATILE_COLUMN_DETAILS, VOLATILE_COLUMNS, normalize_nulls
@@ -83,20 +83,35 @@ def relation_drift(relation: str, backup: DataFrame, live: DataFrame, **rules) -
     return reconcile.drift(b, l)
 
 
+# Row text used to compare relations of different shapes in one grouped pass:
+# NULLs are kept as JSON nulls and timestamps keep their microseconds, so
+# equal text means equal rows.
+ROW_TEXT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def row_text(df: DataFrame) -> Column:
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), ROW_TEXT_OPTIONS)
+
+
 def compare_catalog(
     snapshot: dict[str, DataFrame],
     live: dict[str, DataFrame],
     live_relation_names: DataFrame,
     symmetric: bool = False,
     relations: tuple[str, ...] = RELATIONS,
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Gate on relation names, then give the verdict rows and the drift table of each relation.
+) -> tuple[DataFrame, DataFrame]:
+    """Gate on relation names, then give one verdict row per relation and all drift rows.
 
     ``snapshot`` holds the backed-up relations (tables and views enriched),
     ``live`` the relations of the restored catalog, ``live_relation_names``
     the live information-schema relation names (column ``relation_name``).
     Raises :class:`GateFailure` listing the names found on one side only;
     only those few names reach the driver.
+
+    Every relation's compared rows are turned into row text and all
+    relations are counted in one grouped aggregate, so a whole catalog is
+    compared with a single shuffle.  The drift table has ``relation``,
+    ``row`` (the compared values as JSON), ``side`` and ``n``.
     """
     gate = compare_relation_sets(live_relation_names, snapshot["tables"])
     differing = gate.limit(100).collect()
@@ -104,36 +119,35 @@ def compare_catalog(
         listed = ", ".join(f"{r.relation_name} ({r.side})" for r in differing)
         raise GateFailure(f"information-schema relations differ: {listed}")
     failures = capture_failures(snapshot["tables"])
-    verdicts, drifts = None, {}
+    tagged = None
     for relation in relations:
         b, l = comparison_pair(
             relation, snapshot[relation], live[relation], backup_views=snapshot["views"], backup_failures=failures, symmetric=symmetric
         )
-        tagged = reconcile.tag_sides(b, l)
-        drifts[relation] = reconcile.drift_tagged(tagged)
-        verdict = reconcile.verdict_tagged(tagged, relation)
-        verdicts = verdict if verdicts is None else verdicts.unionByName(verdict)
-    return verdicts, drifts
-
-
-def drift_rows(drifts: dict[str, DataFrame]) -> DataFrame:
-    """All relations' drift in one table: relation, the compared values as JSON text, side and n.
-
-    NULLs are written as JSON nulls so every compared column appears.
-    """
-    parts = []
-    for relation in sorted(drifts):
-        d = drifts[relation]
-        values = [c for c in d.columns if c not in ("side", "n")]
-        parts.append(
-            d.select(
-                F.lit(relation).alias("relation"),
-                F.to_json(F.struct(*[F.col(f"`{c}`") for c in values]), {"ignoreNullFields": "false"}).alias("row"),
-                "side",
-                "n",
-            )
+        part = b.select(F.lit(relation).alias("relation"), row_text(b).alias("row"), F.lit(1).alias("nb"), F.lit(0).alias("nl")).unionByName(
+            l.select(F.lit(relation).alias("relation"), row_text(l).alias("row"), F.lit(0).alias("nb"), F.lit(1).alias("nl"))
         )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = tagged.groupBy("relation", "row").agg(F.sum("nb").alias("nb"), F.sum("nl").alias("nl"))
+    nb, nl = F.col("nb"), F.col("nl")
+    present = live_relation_names.sparkSession.createDataFrame([(r,) for r in relations], "relation string")
+    totals = counts.groupBy("relation").agg(
+        F.sum(nb).alias("backup_rows"),
+        F.sum(nl).alias("live_rows"),
+        F.sum(F.greatest(nb - nl, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(nl - nb, F.lit(0))).alias("extra_rows"),
+    )
+    verdicts = present.join(totals, "relation", "left").select(
+        "relation",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("backup_rows", "live_rows", "missing_rows", "extra_rows")],
+    )
+    verdicts = verdicts.withColumn("counts_match", F.col("backup_rows") == F.col("live_rows")).withColumn(
+        "content_match", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)
+    )
+    drift = counts.where(nb != nl).select(
+        "relation",
+        "row",
+        F.when(nb > nl, F.lit("backup_only")).otherwise(F.lit("live_only")).alias("side"),
+        F.abs(nb - nl).cast("bigint").alias("n"),
+    )
+    return verdicts, drift

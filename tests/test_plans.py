@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -135,7 +136,8 @@ def test_backup_then_compare_round_trip(spark, tmp_path):
     verdicts, drift = compare.compare_catalog(saved, changed, names, symmetric=True)
     bad = {r.relation: (r.missing_rows, r.extra_rows) for r in verdicts.collect() if not r.content_match}
     assert bad == {"tables": (1, 1)}
-    assert Counter((r.table_owner, r.side) for r in drift["tables"].collect()) == Counter({("ann", "backup_only"): 1, ("eve", "live_only"): 1})
+    owners = Counter((r.relation, json.loads(r.row)["table_owner"], r.side, r.n) for r in drift.collect())
+    assert owners == Counter({("tables", "ann", "backup_only", 1): 1, ("tables", "eve", "live_only", 1): 1})
     with pytest.raises(compare.GateFailure, match="columns"):
         compare.compare_catalog(saved, rel, names.union(spark.createDataFrame([("columns",)], "relation_name string")))
 
