@@ -42,14 +42,10 @@ def _with_comment(statement: Column, comment: Column) -> Column:
 def plan_namespaces(catalogs: DataFrame, schemata: DataFrame, catalog: str, target: str, managed_location: str) -> DataFrame:
     """Create the target catalog with its managed location and comment, then each user schema."""
     t = F.lit(target)
-    cat = (
-        catalogs.where(F.col("catalog_name") == catalog)
-        .select("comment")
-        .distinct()
-    )
+    cat = catalogs.where(F.col("catalog_name") == catalog).select("comment")
     create_catalog = F.concat(F.lit("CREATE CATALOG "), quote_ident(t), F.lit(" MANAGED LOCATION "), quote_literal(F.lit(managed_location)))
     phase10 = _rows(cat, 10, "CATALOG", t, _with_comment(create_catalog, F.col("comment")), "stop")
-    schemas = filters.user_schemas(schemata.where(F.col("catalog_name") == catalog)).select("schema_name", "comment").distinct()
+    schemas = filters.user_schemas(schemata.where(F.col("catalog_name") == catalog)).select("schema_name", "comment")
     create_schema = F.concat(F.lit("CREATE SCHEMA "), qualified(t, F.col("schema_name")))
     phase30 = _rows(schemas, 30, "SCHEMA", dotted(t, F.col("schema_name")), _with_comment(create_schema, F.col("comment")), "stop")
     return phase10.unionByName(phase30).distinct()
@@ -81,12 +77,13 @@ def plan_tables(enriched: DataFrame, catalog: str, target: str, test_mode: bool
         "table_schema", "table_name", "ddl", restore_statement(F.col("ddl"), F.lit(catalog), t, test_mode).alias("statement")
     )
     name = dotted(t, F.col("table_schema"), F.col("table_name"))
-    creates = _rows(tables.select("table_schema", "table_name", "statement").distinct(), 50, "TABLE", name, F.col("statement"), "retry")
+    # One row per table key already: planned_tables groups by the key within one catalog.
+    creates = _rows(tables, 50, "TABLE", name, F.col("statement"), "retry")
     if test_mode:
         return creates
     recover = tables.where(needs_partition_recovery(F.col("ddl")))
     statement = F.concat(F.lit("ALTER TABLE "), qualified(t, F.col("table_schema"), F.col("table_name")), F.lit(" RECOVER PARTITIONS"))
-    return creates.unionByName(_rows(recover, 51, "TABLE", name, statement, "retry").distinct())
+    return creates.unionByName(_rows(recover, 51, "TABLE", name, statement, "retry"))
 
 
 def _grant(privileges: DataFrame, on: str, target_parts: list[Column], required: list[str]) -> tuple[Column, Column, DataFrame]:
@@ -130,13 +127,12 @@ def plan_owners(catalogs: DataFrame, schemata: DataFrame, enriched: DataFrame, c
     A NULL owner gives no statement.
     """
     t = F.lit(target)
-    cat = catalogs.where((F.col("catalog_name") == catalog) & F.col("catalog_owner").isNotNull()).select("catalog_owner").distinct()
+    cat = catalogs.where((F.col("catalog_name") == catalog) & F.col("catalog_owner").isNotNull()).select("catalog_owner")
     phase11 = _rows(cat, 11, "CATALOG", t, _owner(cat, "CATALOG", [t], "catalog_owner"), "stop")
     sch = (
         filters.user_schemas(schemata.where(F.col("catalog_name") == catalog))
         .where(F.col("schema_owner").isNotNull())
         .select("schema_name", "schema_owner")
-        .distinct()
     )
     phase31 = _rows(sch, 31, "SCHEMA", dotted(t, F.col("schema_name")), _owner(sch, "SCHEMA", [t, F.col("schema_name")], "schema_owner"), "stop")
     tables = (
@@ -144,7 +140,6 @@ def plan_owners(catalogs: DataFrame, schemata: DataFrame, enriched: DataFrame, c
         .where((F.col("table_catalog") == catalog) & F.col("ddl").isNotNull() & (F.col("ddl") != NO_DEFINITION))
         .where(F.col("table_owner").isNotNull())
         .select("table_schema", "table_name", "table_owner")
-        .distinct()
     )
     parts = [t, F.col("table_schema"), F.col("table_name")]
     phase70 = _rows(tables, 70, "TABLE", dotted(*parts), _owner(tables, "TABLE", parts, "table_owner"), "skip")
