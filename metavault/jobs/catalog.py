@@ -63,7 +63,8 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy C's rows of every relation without special handling to a new root; rows written per relation."""
-    return snapshot.snapshot_relations(load_relations(spark, data_dir), source_catalog(spark, data_dir), new_run_root(spark, "snapshot"))
+    relations = load_relations(spark, data_dir)
+    return snapshot.snapshot_relations(relations, source_catalog(spark, data_dir), new_run_root(spark, "snapshot"))
 
 
 def export_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +223,8 @@ def plan_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create statements for the target catalog and C's user schemas."""
     c = source_catalog(spark, data_dir)
     t = replica_of(c)
-    return restore.plan_namespaces(_t(spark, data_dir, "info_catalogs"), _t(spark, data_dir, "info_schemata"), c, t, managed_location(t))
+    catalogs, schemata = _t(spark, data_dir, "info_catalogs"), _t(spark, data_dir, "info_schemata")
+    return restore.plan_namespaces(catalogs, schemata, c, t, managed_location(t))
 
 
 def plan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,14 +248,14 @@ def plan_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set-owner statements for the target catalog, its user schemas and its restored tables."""
     c = source_catalog(spark, data_dir)
-    return restore.plan_owners(
-        _t(spark, data_dir, "info_catalogs"), _t(spark, data_dir, "info_schemata"), _enriched(spark, data_dir), c, replica_of(c)
-    )
+    catalogs, schemata = _t(spark, data_dir, "info_catalogs"), _t(spark, data_dir, "info_schemata")
+    return restore.plan_owners(catalogs, schemata, _enriched(spark, data_dir), c, replica_of(c))
 
 
 def plan_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered drop statements for C, flagging drops that delete data."""
-    return teardown.plan_teardown(_t(spark, data_dir, "info_tables"), _t(spark, data_dir, "info_schemata"), source_catalog(spark, data_dir))
+    tables, schemata = _t(spark, data_dir, "info_tables"), _t(spark, data_dir, "info_schemata")
+    return teardown.plan_teardown(tables, schemata, source_catalog(spark, data_dir))
 
 
 def _backup_into_new_root(spark: SparkSession, data_dir: str) -> tuple[str, str, DataFrame]:
@@ -385,7 +387,9 @@ def gate_all_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _t(spark, data_dir, "info_tables")
     info = tables.where(F.col("table_schema") == INFO_SCHEMA)
     suffix = "_dr"
-    backup = info.select(F.col("table_catalog").alias("group"), F.col("table_name").alias("relation_name"), F.lit(True).alias("is_backup"))
+    backup = info.select(
+        F.col("table_catalog").alias("group"), F.col("table_name").alias("relation_name"), F.lit(True).alias("is_backup")
+    )
     live = info.where(F.col("table_catalog").endswith(suffix)).select(
         F.expr(f"substring(table_catalog, 1, length(table_catalog) - {len(suffix)})").alias("group"),
         F.col("table_name").alias("relation_name"),

@@ -12,7 +12,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _CATALOG = [
     "add_ddl_placeholder", "attach_table_ddl", "attach_view_ddl", "backup_catalog", "backup_coverage",
-    "capture_candidates", "capture_failures", "catalog_drift_rows", "column_type_drift", "compare_catalog", "compare_relation_sets",
+    "capture_candidates", "capture_failures", "catalog_drift_rows", "column_type_drift", "compare_catalog",
+    "compare_relation_sets",
     "direct_catalog_grants", "direct_schema_grants", "direct_table_grants", "drift_catalog_privileges",
     "drift_catalogs", "drift_columns", "drift_schema_privileges", "drift_schemata", "drift_table_privileges",
     "drift_tables", "drift_views", "drop_volatile", "exclude_failed", "exclude_views", "export_views",

@@ -137,7 +137,16 @@ def backup_coverage(enriched: DataFrame, enriched_views: DataFrame) -> DataFrame
     views = enriched_views.groupBy("table_catalog").agg(
         F.count(F.lit(1)).alias("views"), F.count_if(F.col("ddl") == filters.NO_DEFINITION).alias("views_without_ddl")
     )
-    counts = ["objects", "candidates", "failed", "restorable", "with_definition", "skipped_non_external", "views", "views_without_ddl"]
+    counts = [
+        "objects",
+        "candidates",
+        "failed",
+        "restorable",
+        "with_definition",
+        "skipped_non_external",
+        "views",
+        "views_without_ddl",
+    ]
     return tables.join(views, "table_catalog", "left").select(
         "table_catalog", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )

@@ -151,7 +151,11 @@ def replicate(df: DataFrame, count_column: str) -> DataFrame:
     chunk = F.lit(REPLICATION_CHUNK).cast("bigint")
     many = (
         df.where(n > REPLICATION_CHUNK)
-        .select(*others, n.alias("_total"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n / chunk) - 1)).alias("_chunk"))
+        .select(
+            *others,
+            n.alias("_total"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n / chunk) - 1)).alias("_chunk"),
+        )
         .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         .select(
             *others,

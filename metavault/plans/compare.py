@@ -122,10 +122,16 @@ def compare_catalog(
     tagged = None
     for relation in relations:
         b, l = comparison_pair(
-            relation, snapshot[relation], live[relation], backup_views=snapshot["views"], backup_failures=failures, symmetric=symmetric
+            relation,
+            snapshot[relation],
+            live[relation],
+            backup_views=snapshot["views"],
+            backup_failures=failures,
+            symmetric=symmetric,
         )
-        part = b.select(F.lit(relation).alias("relation"), row_text(b).alias("row"), F.lit(1).alias("nb"), F.lit(0).alias("nl")).unionByName(
-            l.select(F.lit(relation).alias("relation"), row_text(l).alias("row"), F.lit(0).alias("nb"), F.lit(1).alias("nl"))
+        name = F.lit(relation).alias("relation")
+        part = b.select(name, row_text(b).alias("row"), F.lit(1).alias("nb"), F.lit(0).alias("nl")).unionByName(
+            l.select(name, row_text(l).alias("row"), F.lit(0).alias("nb"), F.lit(1).alias("nl"))
         )
         tagged = part if tagged is None else tagged.unionByName(part)
     counts = tagged.groupBy("relation", "row").agg(F.sum("nb").alias("nb"), F.sum("nl").alias("nl"))
@@ -139,7 +145,10 @@ def compare_catalog(
     )
     verdicts = present.join(totals, "relation", "left").select(
         "relation",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("backup_rows", "live_rows", "missing_rows", "extra_rows")],
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("backup_rows", "live_rows", "missing_rows", "extra_rows")
+        ],
     )
     verdicts = verdicts.withColumn("counts_match", F.col("backup_rows") == F.col("live_rows")).withColumn(
         "content_match", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)

@@ -43,11 +43,14 @@ def plan_namespaces(catalogs: DataFrame, schemata: DataFrame, catalog: str, targ
     """Create the target catalog with its managed location and comment, then each user schema."""
     t = F.lit(target)
     cat = catalogs.where(F.col("catalog_name") == catalog).select("comment")
-    create_catalog = F.concat(F.lit("CREATE CATALOG "), quote_ident(t), F.lit(" MANAGED LOCATION "), quote_literal(F.lit(managed_location)))
+    create_catalog = F.concat(
+        F.lit("CREATE CATALOG "), quote_ident(t), F.lit(" MANAGED LOCATION "), quote_literal(F.lit(managed_location))
+    )
     phase10 = _rows(cat, 10, "CATALOG", t, _with_comment(create_catalog, F.col("comment")), "stop")
     schemas = filters.user_schemas(schemata.where(F.col("catalog_name") == catalog)).select("schema_name", "comment")
     create_schema = F.concat(F.lit("CREATE SCHEMA "), qualified(t, F.col("schema_name")))
-    phase30 = _rows(schemas, 30, "SCHEMA", dotted(t, F.col("schema_name")), _with_comment(create_schema, F.col("comment")), "stop")
+    schema_name = dotted(t, F.col("schema_name"))
+    phase30 = _rows(schemas, 30, "SCHEMA", schema_name, _with_comment(create_schema, F.col("comment")), "stop")
     return phase10.unionByName(phase30).distinct()
 
 
@@ -82,16 +85,24 @@ def plan_tables(enriched: DataFrame, catalog: str, target: str, test_mode: bool
     if test_mode:
         return creates
     recover = tables.where(needs_partition_recovery(F.col("ddl")))
-    statement = F.concat(F.lit("ALTER TABLE "), qualified(t, F.col("table_schema"), F.col("table_name")), F.lit(" RECOVER PARTITIONS"))
+    target_table = qualified(t, F.col("table_schema"), F.col("table_name"))
+    statement = F.concat(F.lit("ALTER TABLE "), target_table, F.lit(" RECOVER PARTITIONS"))
     return creates.unionByName(_rows(recover, 51, "TABLE", name, statement, "retry"))
 
 
-def _grant(privileges: DataFrame, on: str, target_parts: list[Column], required: list[str]) -> tuple[Column, Column, DataFrame]:
+def _grant(
+    privileges: DataFrame, on: str, target_parts: list[Column], required: list[str]
+) -> tuple[Column, Column, DataFrame]:
     keep = privileges
     for c in ["privilege_type", "grantee", *required]:
         keep = keep.where(F.col(c).isNotNull())
     statement = F.concat(
-        F.lit("GRANT "), F.col("privilege_type"), F.lit(f" ON {on} "), qualified(*target_parts), F.lit(" TO "), quote_ident(F.col("grantee"))
+        F.lit("GRANT "),
+        F.col("privilege_type"),
+        F.lit(f" ON {on} "),
+        qualified(*target_parts),
+        F.lit(" TO "),
+        quote_ident(F.col("grantee")),
     )
     return statement, dotted(*target_parts), keep
 
@@ -134,7 +145,8 @@ def plan_owners(catalogs: DataFrame, schemata: DataFrame, enriched: DataFrame, c
         .where(F.col("schema_owner").isNotNull())
         .select("schema_name", "schema_owner")
     )
-    phase31 = _rows(sch, 31, "SCHEMA", dotted(t, F.col("schema_name")), _owner(sch, "SCHEMA", [t, F.col("schema_name")], "schema_owner"), "stop")
+    set_schema_owner = _owner(sch, "SCHEMA", [t, F.col("schema_name")], "schema_owner")
+    phase31 = _rows(sch, 31, "SCHEMA", dotted(t, F.col("schema_name")), set_schema_owner, "stop")
     tables = (
         filters.restorable_tables(enriched)
         .where((F.col("table_catalog") == catalog) & F.col("ddl").isNotNull() & (F.col("ddl") != NO_DEFINITION))

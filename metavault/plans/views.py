@@ -39,7 +39,10 @@ def view_references(views: DataFrame, text_column: str = "view_definition") -> D
     return parts.select(
         *KEY,
         F.when(n == 3, F.col("parts")[0]).otherwise(F.col("table_catalog")).alias("ref_catalog"),
-        F.when(n == 3, F.col("parts")[1]).when(n == 2, F.col("parts")[0]).otherwise(F.col("table_schema")).alias("ref_schema"),
+        F.when(n == 3, F.col("parts")[1])
+        .when(n == 2, F.col("parts")[0])
+        .otherwise(F.col("table_schema"))
+        .alias("ref_schema"),
         F.element_at("parts", -1).alias("ref_name"),
     )
 
@@ -75,7 +78,11 @@ def view_dependency_order(views: DataFrame, text_column: str = "view_definition"
         .checkpoint()
     )
     degree = edges.groupBy(*KEY).agg(F.count(F.lit(1)).alias("view_dependencies"))
-    graph = nodes.join(degree, KEY, "left").select(*KEY, F.coalesce("view_dependencies", F.lit(0)).alias("view_dependencies")).checkpoint()
+    graph = (
+        nodes.join(degree, KEY, "left")
+        .select(*KEY, F.coalesce("view_dependencies", F.lit(0)).alias("view_dependencies"))
+        .checkpoint()
+    )
     levels = graph.where(F.col("view_dependencies") == 0).select(*KEY, F.lit(0).alias("restore_level")).checkpoint()
     known = levels.count()
     for _ in range(MAX_ROUNDS):

@@ -9,7 +9,9 @@ from metavault.operators.filters import KEY
 from metavault.sources.snapshot import write_snapshot
 
 
-def export_views(views: DataFrame, ddl_texts: DataFrame, catalog: str, location: str | None = None, save: bool = False) -> DataFrame:
+def export_views(
+    views: DataFrame, ddl_texts: DataFrame, catalog: str, location: str | None = None, save: bool = False
+) -> DataFrame:
     """Definitions of one catalog's views as (view_schema, view_name, ddl).
 
     Views without a captured definition (such as temporary views) are left

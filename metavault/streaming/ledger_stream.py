@@ -10,7 +10,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 PARTITION_COUNT_KEYS = ["site", "year", "month"]
 
 
-def ingest(stream: DataFrame, location: str, checkpoint: str, partition_by: list[str], available_now: bool = True) -> StreamingQuery:
+def ingest(
+    stream: DataFrame, location: str, checkpoint: str, partition_by: list[str], available_now: bool = True
+) -> StreamingQuery:
     """Append arriving rows to a partitioned Parquet location, exactly once.
 
     The file sink records each committed batch in the location's metadata
