@@ -1,7 +1,7 @@
 """Restore order of views: each view after the views it reads.
 
-References are taken from the view text: every name after FROM or JOIN,
-with backticks removed and completed with the view's own catalog and schema
+References are taken from the view text, with string literals and comments
+blanked out: every name after FROM or JOIN, with backticks removed and completed with the view's own catalog and schema
 when it has fewer than three parts.  Only references to other views of the
 same set become dependency edges (an equi-join, never a pairing of all
 views).  Levels are then assigned in rounds: a view gets level k when all
@@ -22,12 +22,15 @@ from metavault.session import checkpoint_root
 # A table reference after FROM or JOIN: dotted parts, each bare or in backticks.
 REFERENCE = r"(?i)\b(?:FROM|JOIN)\s+((?:`[^`]*`|[A-Za-z0-9_]+)(?:\s*\.\s*(?:`[^`]*`|[A-Za-z0-9_]+)){0,2})"
 _PART = r"`[^`]*`|[A-Za-z0-9_]+"
+# String literals and comments, blanked before references are read so their text cannot add edges.
+LITERALS_AND_COMMENTS = r"'(?:[^'\\]|\\[\s\S])*(?:'|\z)|--[^\n]*|/\*[\s\S]*?(?:\*/|\z)"
 MAX_ROUNDS = 10_000
 
 
 def view_references(views: DataFrame, text_column: str = "view_definition") -> DataFrame:
     """Edges (view key, referenced key) for every FROM/JOIN name in each view's text."""
-    names = views.select(*KEY, F.explode(F.regexp_extract_all(F.col(text_column), F.lit(REFERENCE), 1)).alias("ref"))
+    code = F.regexp_replace(F.col(text_column), LITERALS_AND_COMMENTS, " ")
+    names = views.select(*KEY, F.explode(F.regexp_extract_all(code, F.lit(REFERENCE), 1)).alias("ref"))
     parts = names.select(
         *KEY,
         F.transform(

@@ -151,10 +151,11 @@ def test_view_levels_match_a_brute_force_topological_order(spark):
         "x": "SELECT * FROM c.s.y",
         "y": "SELECT * FROM c.s.x",
         "z": "SELECT * FROM c.s.y",
+        "q": "SELECT 'from c.s.x' AS t -- join c.s.y\n/* from c.s.z */ FROM c.s.base",
     }
     df = spark.createDataFrame([("c", "s", k, v) for k, v in defs.items()], VIEWS)
     out = {r.table_name: r for r in views.view_dependency_order(df).collect()}
-    expected = {"a": 0, "a2": 1, "b": 2, "d": 3}
+    expected = {"a": 0, "a2": 1, "b": 2, "d": 3, "q": 0}
     assert {k: out[k].restore_level for k in expected} == expected
     assert all(out[k].in_cycle and out[k].restore_level is None for k in "xyz")
     assert out["b"].view_dependencies == 2
