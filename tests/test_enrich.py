@@ -136,3 +136,11 @@ def test_direct_grants_null_handling(spark):
     )
     assert filters.direct_grants(grants, "table").count() == 3
     assert filters.direct_grants(grants, "schema").count() == 2
+
+
+def test_merge_update_null_keys_never_match_and_count_law(spark):
+    target = spark.createDataFrame([(None, "o1", "c1", 1), ("a", "o2", "c2", 2)], MERGE)
+    updates = spark.createDataFrame([(None, "x", "x", 9), ("a", "new", None, 9)], MERGE)
+    out = sorted((str(r.k), r.owner, r.comment, r.other) for r in enrich.merge_update(target, updates, ["k"], ["owner", "comment"]).collect())
+    assert out == [("None", "o1", "c1", 1), ("a", "new", None, 2)]
+    assert enrich.merge_update(target, updates, ["k"], ["owner", "comment"]).count() == target.count()
