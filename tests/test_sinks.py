@@ -124,3 +124,10 @@ def test_run_roots_are_new_folders_below_the_checkpoint_root(spark):
     base = checkpoint_root(spark)
     a, b = new_run_root(spark, "x"), new_run_root(spark, "x")
     assert a != b and a.startswith(base + "/") and b.startswith(base + "/")
+
+
+def test_snapshot_format_is_a_parameter(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
+    back = snapshot.write_snapshot(rows, str(tmp_path), "rel", fmt="orc")
+    assert bag(back) == bag(rows)
+    assert bag(snapshot.read_snapshot(spark, str(tmp_path), "rel", fmt="orc")) == bag(rows)
