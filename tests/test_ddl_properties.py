@@ -90,3 +90,20 @@ def test_rewrites_match_reference(spark, batch):
     assert got == [retarget_reference(t, "src", "dst") for t in batch]
     assert run(spark, batch, ddl.strip_properties) == [properties_reference(t) for t in batch]
     assert run(spark, batch, ddl.strip_location) == [location_reference(t) for t in batch]
+
+
+def idempotent_reference(text: str) -> str:
+    if text.startswith("CREATE TABLE ") and not text.startswith("CREATE TABLE IF NOT EXISTS "):
+        return "CREATE TABLE IF NOT EXISTS " + text[len("CREATE TABLE "):]
+    return text
+
+
+@settings(max_examples=15, deadline=None)
+@given(batch=st.lists(texts, min_size=1, max_size=25))
+def test_make_idempotent_and_production_chain_are_stable(spark, batch):
+    assert run(spark, batch, ddl.make_idempotent) == [idempotent_reference(t) for t in batch]
+    once = run(spark, batch, lambda c: ddl.restore_statement(c, "src", "dst", test_mode=False))
+    twice = run(spark, once, lambda c: ddl.restore_statement(c, "src", "dst", test_mode=False))
+    assert once == twice
+    assert not any(line.startswith("TBLPROPERTIES") and not line[13:14].isalnum() and line[13:14] != "_"
+                   for t in once for line in t.split("\n"))

@@ -143,3 +143,23 @@ def test_flagged_partitions_are_pruned_and_exact(spark, tmp_path):
 
 def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
+
+
+map_rows = st.lists(
+    st.tuples(
+        st.integers(0, 2),
+        st.sampled_from([None, Decimal("1.00"), Decimal("-0.50")]),
+        st.sampled_from([None, {}, {"a": "1"}, {"a": None}, {"a": "1", "b": "2"}, {"b": "2", "a": "1"}]),
+    ),
+    max_size=10,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(b=map_rows, l=map_rows)
+def test_maps_decimals_and_nulls_against_brute_force(spark, b, l):
+    schema = "id int, amount decimal(18,2), tags map<string,string>"
+    backup, live = spark.createDataFrame(b, schema), spark.createDataFrame(l, schema)
+    cb, cl = canon(b), canon(l)
+    assert rows(reconcile.missing_rows(backup, live)) == cb - cl
+    assert rows(reconcile.extra_rows(backup, live)) == cl - cb
