@@ -19,11 +19,20 @@ def replicated_catalogs(tables: DataFrame) -> DataFrame:
     return replicas
 
 
+# Session setting that names the source catalog of the catalog jobs.
+SOURCE_CATALOG_SETTING = "metavault.source_catalog"
+
+
 def source_catalog(spark: SparkSession, data_dir: str) -> str:
-    """The first catalog name, by code point, that has a restored replica ``<name>_dr``.
+    """The catalog the catalog jobs work on.
 
-    Only one aggregated name reaches the driver.
+    The session setting ``metavault.source_catalog`` names it; when unset,
+    the first catalog name, by code point, that has a restored replica
+    ``<name>_dr`` is taken.  Only one aggregated name reaches the driver.
     """
+    chosen = spark.conf.get(SOURCE_CATALOG_SETTING, None)
+    if chosen:
+        return chosen
     tables = read_table(spark, data_dir, "info_tables")
     present = tables.select(F.col("table_catalog").alias("catalog")).distinct()
     row = replicated_catalogs(tables).join(present, "catalog", "left_semi").agg(F.min("catalog")).first()

@@ -65,3 +65,18 @@ def test_coverage_counts_zero_not_null_and_orphan_reasons(spark):
     planned = spark.createDataFrame([], "table_schema string, table_name string")
     reasons = {r.table_name: r.reason for r in catalog_audit.orphan_grants(grants, planned, tables).collect()}
     assert reasons == {"view": "view", "man": "not_external", "uc": "not_captured", "gone": "not_captured"}
+
+
+def test_source_catalog_setting_overrides_the_choice(spark):
+    from metavault.jobs.params import SOURCE_CATALOG_SETTING, source_catalog
+    from tests.helpers import data_dir
+
+    folder = data_dir("sf0.001")
+    default = source_catalog(spark, folder)
+    spark.conf.set(SOURCE_CATALOG_SETTING, "sales_prod_0001")
+    try:
+        assert source_catalog(spark, folder) == "sales_prod_0001"
+        assert jobs.drift_schemata(spark, folder).count() >= 0
+    finally:
+        spark.conf.unset(SOURCE_CATALOG_SETTING)
+    assert source_catalog(spark, folder) == default
