@@ -276,6 +276,12 @@ def backup_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backup_into_new_root(spark, data_dir)[2]
 
 
+def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up C into a new root and read its enriched tables relation back by path."""
+    _, root, _ = _backup_into_new_root(spark, data_dir)
+    return snapshot.read_snapshot(spark, root, "tables")
+
+
 def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up C into a new root and check that every relation carries the columns restore and compare need."""
     _, root, _ = _backup_into_new_root(spark, data_dir)

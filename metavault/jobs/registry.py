@@ -19,7 +19,7 @@ _CATALOG = [
     "drift_tables", "drift_views", "drop_volatile", "exclude_failed", "exclude_views", "export_views",
     "extract_locations", "gate_all_catalogs", "make_idempotent", "merge_update", "non_external_tables",
     "normalize_nulls", "orphan_grants", "owner_drift", "plan_grants", "plan_namespaces", "plan_owners",
-    "plan_tables", "plan_teardown", "replica_missing_tables", "restorable_tables", "restore_plan",
+    "plan_tables", "plan_teardown", "read_snapshot", "replica_missing_tables", "restorable_tables", "restore_plan",
     "restore_plan_production",
     "restore_status", "retarget_catalog", "retry_queue", "retry_round_summary", "rewrite_ddl_production",
     "scan_relation", "scope_to_catalog", "snapshot_relations", "strip_location", "strip_properties",
