@@ -258,61 +258,54 @@ def plan_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
     return teardown.plan_teardown(tables, schemata, source_catalog(spark, data_dir))
 
 
-def _backup_into_new_root(spark: SparkSession, data_dir: str) -> tuple[str, str, DataFrame]:
-    c = source_catalog(spark, data_dir)
-    root = new_run_root(spark, "catalog-backup")
-    failures = backup.backup_catalog(
-        load_relations(spark, data_dir), _t(spark, data_dir, "describe_output"), _t(spark, data_dir, "ddl_captures"), c, root
-    )
-    return c, root, failures
-
+class _Backup:
+    """A catalog backed up into a new root: the catalog, the root, the written relations and the dump."""
 
-def _read_backup(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: snapshot.read_snapshot(spark, root, name) for name in RELATION_FILES}
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.catalog = source_catalog(spark, data_dir)
+        self.root = new_run_root(spark, "catalog-backup")
+        self.dump = load_relations(spark, data_dir)
+        describe, captures = _t(spark, data_dir, "describe_output"), _t(spark, data_dir, "ddl_captures")
+        # Each relation read back by path with its written schema.
+        self.written = backup.write_backup(self.dump, describe, captures, self.catalog, self.root)
 
 
 def backup_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up C into a new root; the capture failures read back from the written tables relation."""
-    return _backup_into_new_root(spark, data_dir)[2]
+    return backup.backup_failures(_Backup(spark, data_dir).written["tables"])
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up C into a new root and read its enriched tables relation back by path."""
-    _, root, _ = _backup_into_new_root(spark, data_dir)
-    return snapshot.read_snapshot(spark, root, "tables")
+    return snapshot.read_snapshot(spark, _Backup(spark, data_dir).root, "tables")
 
 
 def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up C into a new root and check that every relation carries the columns restore and compare need."""
-    _, root, _ = _backup_into_new_root(spark, data_dir)
-    return backup.validate_snapshot(spark, root)
+    return backup.validate_snapshot(spark, _Backup(spark, data_dir).root)
+
+
+def _plan_from_backup(spark: SparkSession, data_dir: str, test_mode: bool) -> DataFrame:
+    saved = _Backup(spark, data_dir)
+    t = replica_of(saved.catalog)
+    return restore.restore_plan(saved.written, saved.written["tables"], saved.catalog, t, managed_location(t), test_mode)
 
 
 def restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up C, then plan its whole restore into C_dr from the written snapshot."""
-    c, root, _ = _backup_into_new_root(spark, data_dir)
-    saved = _read_backup(spark, root)
-    t = replica_of(c)
-    return restore.restore_plan(saved, saved["tables"], c, t, managed_location(t), test_mode=True)
+    return _plan_from_backup(spark, data_dir, test_mode=True)
 
 
 def restore_plan_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up C, then plan its production restore into C_dr: locations kept, partitions recovered where needed."""
-    c, root, _ = _backup_into_new_root(spark, data_dir)
-    saved = _read_backup(spark, root)
-    t = replica_of(c)
-    return restore.restore_plan(saved, saved["tables"], c, t, managed_location(t), test_mode=False)
-
-
-def _live_relations(spark: SparkSession, data_dir: str, catalog: str) -> dict[str, DataFrame]:
-    return {name: snapshot.scope_rows(df, catalog) for name, df in load_relations(spark, data_dir).items()}
+    return _plan_from_backup(spark, data_dir, test_mode=False)
 
 
 def _compare_with_backup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    c, root, _ = _backup_into_new_root(spark, data_dir)
-    live = _live_relations(spark, data_dir, replica_of(c))
+    saved = _Backup(spark, data_dir)
+    live = {name: snapshot.scope_rows(df, replica_of(saved.catalog)) for name, df in saved.dump.items()}
     names = live["tables"].where(F.col("table_schema") == INFO_SCHEMA).select(F.col("table_name").alias("relation_name"))
-    return compare.compare_catalog(_read_backup(spark, root), live, names)
+    return compare.compare_catalog(saved.written, live, names)
 
 
 def compare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

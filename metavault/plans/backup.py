@@ -11,28 +11,40 @@ from metavault.operators.filters import KEY
 from metavault.sources.snapshot import read_snapshot, scope_rows, write_snapshots
 
 
-def backup_catalog(
+def write_backup(
     relations: dict[str, DataFrame], describe_rows: DataFrame, ddl_texts: DataFrame, catalog: str, root: str
-) -> DataFrame:
-    """Write one catalog's enriched snapshot under ``root`` and return the tables whose capture failed.
+) -> dict[str, DataFrame]:
+    """Write one catalog's enriched snapshot under ``root``; return every relation read back by path.
 
-    Every relation keeps the catalog's rows.  ``catalogs`` and ``schemata``
-    are copied; ``tables`` gains each capture candidate's location and
-    definition (or the 'ERROR' mark) and ``views`` their definitions, before
-    anything is written, so nothing is read back and rewritten in place.  A
-    rerun into the same root replaces every relation.
+    Every relation keeps the catalog's rows.  ``catalogs``, ``schemata``,
+    ``columns`` and the grants are copied; ``tables`` gains each capture
+    candidate's location and definition (or the 'ERROR' mark) and ``views``
+    their definitions, before anything is written, so nothing is read back
+    and rewritten in place.  A rerun into the same root replaces every
+    relation.
     """
     scoped = {name: scope_rows(df, catalog) for name, df in relations.items()}
     scoped["tables"] = attach_table_ddl(scoped["tables"], describe_rows, ddl_texts)
     scoped["views"] = attach_view_ddl(scoped["views"], ddl_texts)
-    written = write_snapshots(scoped, root)["tables"]
+    return write_snapshots(scoped, root)
+
+
+def backup_failures(written_tables: DataFrame) -> DataFrame:
+    """The capture candidates of a written tables relation that are marked 'ERROR'."""
     return (
-        written.where((F.col("table_type") == "EXTERNAL") & (F.col("storage_sub_directory") == "ERROR"))
+        written_tables.where((F.col("table_type") == "EXTERNAL") & (F.col("storage_sub_directory") == "ERROR"))
         .select(*KEY, "table_type", "storage_sub_directory")
         .distinct()
     )
 
 
+def backup_catalog(
+    relations: dict[str, DataFrame], describe_rows: DataFrame, ddl_texts: DataFrame, catalog: str, root: str
+) -> DataFrame:
+    """Write one catalog's enriched snapshot under ``root`` and return the tables whose capture failed."""
+    return backup_failures(write_backup(relations, describe_rows, ddl_texts, catalog, root)["tables"])
+
+
 # Columns that restore and compare read from each snapshot relation.
 REQUIRED_COLUMNS = {
     "catalogs": ["catalog_name", "catalog_owner", "comment"],
