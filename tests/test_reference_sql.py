@@ -11,7 +11,7 @@ from tests.helpers import assert_same_bag, data_dir, duckdb_over, duckdb_rows, s
 NAMES = reference_sql_names()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
