@@ -150,3 +150,23 @@ def words(texts: Texts, kind: np.ndarray) -> Words:
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | head[1:])) + 1
     hashes = byte_hash(LOWER[texts.data]).of(start, end)
     return Words(start, end, hashes, np.searchsorted(start, texts.offsets))
+
+
+def last_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the least value in every run of ``width`` values; of equal ones the last counts.
+
+    Only the upper 32 bits of the 64-bit values are compared.  Equal content
+    gives equal relative places, wherever it stands.
+    """
+    n = len(values)
+    if n < width:
+        return np.zeros(0, dtype=np.int64)
+    low = np.uint64(0xFFFFFFFF)
+    size = -(-n // width) * width
+    keyed = np.full(size, np.uint64(0xFFFFFFFFFFFFFFFF))
+    keyed[:n] = (values & ~low) | (low - np.arange(n, dtype=np.uint64))
+    blocks = keyed.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    least = np.minimum(back[: n - width + 1], ahead[width - 1 : n])
+    return (low - (least & low)).astype(np.int64)

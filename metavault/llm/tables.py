@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metavault.session import new_run_root
 
@@ -34,3 +35,8 @@ def sized(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
 def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose ``key`` is not in the stored table ``ids``; rows without a key stay."""
     return docs.join(sized(ids.select(F.col(key).alias(key))), key, "left_anti").select(*docs.columns)
+
+
+def extended(schema: StructType, more: str) -> StructType:
+    """A copy of ``schema`` with the columns of the DDL text ``more`` at its end."""
+    return StructType([*schema.fields, *StructType.fromDDL(more).fields])
