@@ -1,7 +1,7 @@
 """Find licence texts in documents by phrases and by set similarity with templates.
 
 Each paragraph is a set of words.  A template is found where a paragraph holds
-at least 80 % of its words.  The words of a template are ordered from rare to
+at least 90 % of its words.  The words of a template are ordered from rare to
 frequent over all documents: a paragraph that holds enough of them must hold one
 of the first few (prefix filter), and the place of the first one found bounds
 how many can follow (positional filter).  Paragraphs with too few words are
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Part of a template's distinct words, in percent, that a paragraph must hold.
-CONTAINED_PERCENT = 80
+CONTAINED_PERCENT = 90
 
 #: Phrases that name a licence, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -30,7 +30,6 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
 ]
