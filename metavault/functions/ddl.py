@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # A single-quoted literal (backslash escapes the next character; an
 # unterminated literal runs to the end) or a run of text outside literals.
-PIECE = r"'(?:[^'\\]|\\[\s\S])*(?:'|\\?\z)|[^']+"
+# Possessive repeats keep the matcher's stack flat however long a literal is.
+PIECE = r"'(?:[^'\\]++|\\[\s\S])*+(?:'|\\?\z)|[^']+"
 # Characters that may not precede a catalog qualifier.
 _NOT_BEFORE = r"[^\p{L}\p{Nd}_./-]"
 
@@ -58,7 +59,7 @@ def retarget_catalog(ddl: Column, source: Column | str, target: Column | str) ->
 def make_idempotent(ddl: Column) -> Column:
     """Insert ``IF NOT EXISTS`` after a leading ``CREATE TABLE`` that lacks it."""
     needs = ddl.startswith(CREATE_TABLE) & ~ddl.startswith(CREATE_TABLE + IF_NOT_EXISTS)
-    rest = F.substring(ddl, len(CREATE_TABLE) + 1, 1 << 30)
+    rest = F.substring(ddl, F.lit(len(CREATE_TABLE) + 1), F.length(ddl))
     return F.when(needs, F.concat(F.lit(CREATE_TABLE + IF_NOT_EXISTS), rest)).otherwise(ddl)
 
 

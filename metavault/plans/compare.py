@@ -85,12 +85,16 @@ def relation_drift(relation: str, backup: DataFrame, live: DataFrame, **rules) -
 
 # Row text used to compare relations of different shapes in one grouped pass:
 # NULLs are kept as JSON nulls and timestamps keep their microseconds, so
-# equal text means equal rows.
-ROW_TEXT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# equal text means equal rows. Columns go by name, whatever their order.
+ROW_TEXT_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def row_text(df: DataFrame) -> Column:
-    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), ROW_TEXT_OPTIONS)
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(df.columns)]), ROW_TEXT_OPTIONS)
 
 
 def compare_catalog(
@@ -114,7 +118,7 @@ def compare_catalog(
     ``row`` (the compared values as JSON), ``side`` and ``n``.
     """
     gate = compare_relation_sets(live_relation_names, snapshot["tables"])
-    differing = gate.limit(100).collect()
+    differing = gate.collect()
     if differing:
         listed = ", ".join(f"{r.relation_name} ({r.side})" for r in differing)
         raise GateFailure(f"information-schema relations differ: {listed}")

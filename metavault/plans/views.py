@@ -23,8 +23,7 @@ from metavault.session import checkpoint_root
 REFERENCE = r"(?i)\b(?:FROM|JOIN)\s+((?:`[^`]*`|[A-Za-z0-9_]+)(?:\s*\.\s*(?:`[^`]*`|[A-Za-z0-9_]+)){0,2})"
 _PART = r"`[^`]*`|[A-Za-z0-9_]+"
 # String literals and comments, blanked before references are read so their text cannot add edges.
-LITERALS_AND_COMMENTS = r"'(?:[^'\\]|\\[\s\S])*(?:'|\z)|--[^\n]*|/\*[\s\S]*?(?:\*/|\z)"
-MAX_ROUNDS = 10_000
+LITERALS_AND_COMMENTS = r"'(?:[^'\\]++|\\[\s\S])*+(?:'|\\?\z)|--[^\n]*|/\*[\s\S]*?(?:\*/|\z)"
 
 
 def view_references(views: DataFrame, text_column: str = "view_definition") -> DataFrame:
@@ -88,7 +87,7 @@ def view_dependency_order(views: DataFrame, text_column: str = "view_definition"
     )
     levels = graph.where(F.col("view_dependencies") == 0).select(*KEY, F.lit(0).alias("restore_level")).checkpoint()
     known = levels.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         done = levels.select(
             F.col("table_catalog").alias("ref_catalog"),
             F.col("table_schema").alias("ref_schema"),
