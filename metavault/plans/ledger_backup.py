@@ -40,7 +40,7 @@ def committed_runs(spark: SparkSession, root: str) -> list[tuple[str, int, int]]
     try:
         rows = spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(root)).collect()
     except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+        if "PATH_NOT_FOUND" in str(error):
             return []
         raise
     return sorted((r.run_id, r.lower_micros, r.upper_micros) for r in rows)
@@ -56,18 +56,18 @@ def backup_increment(source: DataFrame, root: str, watermark: str, upper: dateti
     runs = committed_runs(spark, root)
     lower = max((r[2] for r in runs), default=None)
     micros = F.unix_micros(F.col(watermark))
-    rows = source if lower is None else source.where(micros >= F.lit(lower))
+    rows = source if lower is None else source.where(F.col(watermark) >= F.timestamp_micros(F.lit(lower)))
     if upper is not None:
         bound = int(upper.timestamp() * 1_000_000)
         if lower is not None and bound <= lower:
             return None
-        rows = rows.where(micros < F.lit(bound))
+        rows = rows.where(F.col(watermark) < F.timestamp_micros(F.lit(bound)))
     else:
         latest = rows.agg(F.max(micros)).first()[0]
         if latest is None:
             return None
         bound = latest + 1
-        rows = rows.where(micros < F.lit(bound))
+        rows = rows.where(F.col(watermark) < F.timestamp_micros(F.lit(bound)))
     run_id = f"from-{'start' if lower is None else lower}"
     rows.write.mode("overwrite").parquet(_run_path(root, run_id))
     record = spark.createDataFrame([(run_id, lower, bound)], PROGRESS_SCHEMA)
