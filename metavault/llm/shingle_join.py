@@ -37,7 +37,7 @@ PROBE_PART = 0.4
 #: Shingles that one task counts at a time.
 BUCKET_SHINGLES = 2_000_000
 
-DEALT = "bucket long, shingles binary, doc_ids binary"
+DEALT = "bucket long, shingles binary, doc_ids binary, counts binary"
 
 #: Lists up to this length are compared in full at once.
 SHORT_LIST = 8
@@ -71,51 +71,64 @@ def _numbers(batch: pa.RecordBatch, texts: bytehash.Texts) -> pa.Array:
     return batch.column("doc_id").slice(texts.first, len(texts))
 
 
-def _dealt(part: float, buckets: int):
-    """Deal the shingles in the lowest ``part`` of the hash range to buckets, packed with their doc_ids."""
+def _dealt(part: float, buckets: int, brief: bool):
+    """Deal the shingles in the lowest ``part`` of the hash range to buckets, packed by document.
+
+    ``brief`` keeps 32 bits of each shingle.  Different ones may then pass for
+    one that two documents share, but never the other way round.
+    """
     bound = np.uint64(min(int(part * (1 << 64)), (1 << 64) - 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in bytehash.slices(batch.column("text")):
                 hashes, offsets = shingle_sets(texts)
-                ids = np.repeat(_numbers(batch, texts).to_numpy(zero_copy_only=False), np.diff(offsets))
+                text = np.repeat(np.arange(len(texts)), np.diff(offsets))
                 low = hashes <= bound
-                hashes, ids = hashes[low], ids[low]
+                hashes, text = hashes[low], text[low]
                 bucket = (hashes % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                hashes, ids = hashes[order], ids[order]
-                there, first = np.unique(bucket[order], return_index=True)
-                ends = [*first[1:].tolist(), len(ids)]
+                hashes, text, bucket = hashes[order], text[order], bucket[order]
+                if brief:
+                    hashes = (hashes >> np.uint64(20)).astype(np.uint32)
+                new = np.ones(len(text), dtype=bool)
+                new[1:] = (text[1:] != text[:-1]) | (bucket[1:] != bucket[:-1])
+                first = np.flatnonzero(new)
+                ids = _numbers(batch, texts).to_numpy(zero_copy_only=False)[text[first]]
+                counts = np.diff(np.append(first, len(text))).astype(np.int32)
+                there, start = np.unique(bucket, return_index=True)
+                start, runs = np.append(start, len(text)), np.append(np.searchsorted(first, start), len(first))
                 yield pa.record_batch(
-                    [pa.array(there)] + [pa.array([x[i:j].tobytes() for i, j in zip(first, ends)], pa.binary()) for x in (hashes, ids)],
-                    ["bucket", "shingles", "doc_ids"],
+                    [pa.array(there)] + [pa.array([x[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())
+                                         for x, at in ((hashes, start), (ids, runs), (counts, runs))],
+                    ["bucket", "shingles", "doc_ids", "counts"],
                 )
 
     return run
 
 
-def _seen(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _seen(bucket: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingles and doc_ids of a bucket, and how many documents have each shingle."""
-    hashes, ids = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), dtype=np.int64) for c in ("shingles", "doc_ids"))
+    hashes, ids, counts = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), dtype=t)
+                           for c, t in (("shingles", kind), ("doc_ids", np.int64), ("counts", np.int32)))
     order = np.argsort(hashes)
     ranked = hashes[order]
     first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     runs = np.diff(np.append(first, len(ranked)))
     seen = np.empty(len(hashes), dtype=np.int64)
     seen[order] = np.repeat(runs, runs)
-    return hashes, ids, seen
+    return hashes, np.repeat(ids, counts), seen
 
 
 def _count_own(bucket: pa.Table) -> pa.Table:
     """Per document, its shingles in this bucket that no other document has."""
-    _, ids, seen = _seen(bucket)
+    _, ids, seen = _seen(bucket, np.uint32)
     return pa.table(dict(zip(("doc_id", "own"), np.unique(ids[seen == 1], return_counts=True))))
 
 
 def _list_shared(bucket: pa.Table) -> pa.Table:
     """Per document, its shingles in this bucket that others have too, with the number of documents."""
-    hashes, ids, seen = _seen(bucket)
+    hashes, ids, seen = _seen(bucket, np.int64)
     at = np.flatnonzero(seen > 1)
     at = at[np.argsort(ids[at], kind="stable")]
     there, first = np.unique(ids[at], return_index=True)
@@ -153,7 +166,7 @@ def _with_possible_partner(docs: DataFrame, described: DataFrame) -> DataFrame:
     document only, whatever the other part holds.
     """
     own = (
-        docs.mapInArrow(_dealt(PROBE_PART, _buckets(described, PROBE_PART)), DEALT)
+        docs.mapInArrow(_dealt(PROBE_PART, _buckets(described, PROBE_PART), brief=True), DEALT)
         .groupBy("bucket").applyInArrow(_count_own, "doc_id long, own long")
         .groupBy("doc_id").agg(F.sum("own").alias("own"))
     )
@@ -169,7 +182,7 @@ def _rare_first(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per distinct set: its size ``n``, and the shingles it shares with others, rare ones first."""
     texts = docs.join(sized(nodes.select("doc_id")), "doc_id", "left_semi")
     shared = (
-        texts.mapInArrow(_dealt(1, _buckets(nodes, 1)), DEALT)
+        texts.mapInArrow(_dealt(1, _buckets(nodes, 1), brief=False), DEALT)
         .groupBy("bucket").applyInArrow(_list_shared, "doc_id long, s array<struct<seen: long, shingle: long>>")
         .groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("s"))).alias("s"))
         .join(nodes.select("doc_id", F.col("n_shingles").alias("n")), "doc_id")
@@ -182,13 +195,15 @@ def _rare_first(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _boundary(sets: DataFrame) -> int:
     """Set size from which scanning lists costs less than listing pairs of shingles.
 
-    Sizes are taken in steps of 4/3, so the table of costs has some dozens of rows.
+    A posting in a long list is compared with one document of it, in a short one
+    with all.  Sizes are taken in steps of 4/3, so the table of costs has some
+    dozens of rows.
     """
     first = "n - size(shared)"
     room = f"greatest(0, n - {_least_shared('n')} + 1 - ({first}))"
     costs = (
         sets.selectExpr("floor(ln(n) / ln(4/3)) as step", f"{room} as r", "seen")
-        .selectExpr("step", "r * (r + 1) / 2D as pairs", "aggregate(slice(seen, 1, int(r)), 0D, (s, x) -> s + x) as lists")
+        .selectExpr("step", "r * (r + 1) / 2D as pairs", f"aggregate(slice(seen, 1, int(r)), 0D, (s, x) -> s + least(x, {SHORT_LIST})) as lists")
         .groupBy("step").agg(F.sum("pairs").alias("pairs"), F.sum("lists").alias("lists")).orderBy("step").collect()
     )
     best, cost = 0, sum(c.lists for c in costs)
@@ -201,7 +216,7 @@ def _boundary(sets: DataFrame) -> int:
 
 
 def _postings(sets: DataFrame, boundary: int) -> DataFrame:
-    """Rows (key, doc_id, n): two sets that are alike enough have a key in common.
+    """Rows (key, doc_id, n, label): two sets that are alike enough have a key in common.
 
     Order all shingles from rare to common.  Of a set of n shingles that must
     share at least c, the first n - c + k hold k of the shared ones.  Shingles
@@ -209,12 +224,20 @@ def _postings(sets: DataFrame, boundary: int) -> DataFrame:
     """
     room = f"int(greatest(0, n - {_least_shared('n')} + 1 - (n - size(shared))))"
     single = sets.where(F.col("n") * 100 >= boundary * PERCENT).selectExpr(
-        "doc_id", "n", f"explode(slice(shared, 1, {room})) as key")
-    double = sets.where(F.col("n") < boundary).selectExpr("doc_id", "n", f"slice(shared, 1, {room} + 1) as s").selectExpr(
-        "doc_id", "n", "explode(flatten(transform(s, (x, i) -> transform(slice(s, i + 2, size(s)), y -> xxhash64(x, y))))) as key")
+        "doc_id", "n", "label", f"explode(slice(shared, 1, {room})) as key")
+    double = sets.where(F.col("n") < boundary).selectExpr("doc_id", "n", "label", f"slice(shared, 1, {room} + 1) as s").selectExpr(
+        "doc_id", "n", "label", "explode(flatten(transform(s, (x, i) -> transform(slice(s, i + 2, size(s)), y -> xxhash64(x, y))))) as key")
     return single.unionByName(double)
 
 
+def _extremes(sets: DataFrame) -> DataFrame:
+    """Rows like those of :func:`_postings`, with the least and the greatest shingle as the only keys.
+
+    Most members of a large group of near copies have one of them in common.
+    """
+    return sets.selectExpr("doc_id", "n", "label", "explode(array(array_min(shared), array_max(shared))) as key")
+
+
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) whose sets are alike enough, compared in full."""
     left = sets.selectExpr("doc_id as a", "n as n_a", "shared as s_a")
@@ -224,29 +247,35 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links(sets: DataFrame) -> DataFrame:
-    """Links that connect every group of sets as all links between alike sets would."""
-    postings = stored(_postings(sets, _boundary(sets)), "postings")
+    """Links that connect every group of sets as all links between alike sets would.
+
+    The first turn joins most of each large group by two keys a set.  The next
+    ones take all keys, and only sets that are still apart are compared.
+    """
+    boundary = _boundary(sets)
     near = f"least(n, m) * 100 >= {PERCENT} * greatest(n, m)"
     links = roots = None
     turn = 0
     while True:
-        labelled = postings.withColumn("label", F.col("doc_id"))
+        labelled = sets.withColumn("label", F.col("doc_id"))
         if roots is not None:
-            labelled = postings.join(roots, postings.doc_id == roots.node, "left").select(
-                "key", "doc_id", "n", F.coalesce("root", "doc_id").alias("label"))
-        mixed = labelled.groupBy("key").agg(
+            labelled = sets.join(roots, sets.doc_id == roots.node, "left").select(
+                "doc_id", "n", "shared", F.coalesce("root", "doc_id").alias("label"))
+        postings = _postings(labelled, boundary) if turn else _extremes(labelled)
+        mixed = postings.groupBy("key").agg(
             F.count("*").alias("length"), F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min(F.struct(F.lit(0) if not turn else F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n", "label")).alias("hub"),
+            F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n", "label")).alias("hub"),
         ).where("low < high")
         hubs = mixed.where(F.col("length") > SHORT_LIST).select("key", F.col("hub.doc_id").alias("b"), F.col("hub.n").alias("m"), F.col("hub.label").alias("other"))
-        pairs = labelled.join(hubs, "key").where(f"label <> other and {near}").select(F.col("doc_id").alias("a"), "b").distinct()
+        pairs = postings.join(hubs, "key").where(f"label <> other and {near}").select(F.col("doc_id").alias("a"), "b").distinct()
         found = stored(_alike(pairs, sets), "links")
-        if not found.count():
+        if found.count():
+            links = found if links is None else links.union(found)
+            roots = components(links)
+        elif turn:
             break
-        links = found if links is None else links.union(found)
-        roots = components(links)
         turn += 1
-    open_keys = labelled.join(mixed.select("key"), "key")
+    open_keys = stored(postings.join(mixed.select("key"), "key"), "open-lists")
     other = open_keys.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"))
     pairs = open_keys.join(other, "key").where(f"doc_id < b and label <> other and {near}").select(F.col("doc_id").alias("a"), "b").distinct()
     found = _alike(pairs, sets)
