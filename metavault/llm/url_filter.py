@@ -49,9 +49,13 @@ def _codes(url: Column) -> Column:
     """Numbers of all runs of three characters, with two start marks in front."""
     known = F.regexp_replace(F.regexp_replace(F.lower(url), "[0-9]", "0"), r"[^a-z0.\-_/?=&%#:]", "~")
     places = F.transform(F.split(F.concat(F.lit("^^"), known), ""), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
-    return F.transform(
-        F.slice(places, 3, F.greatest(F.size(places) - 2, F.lit(0))),
-        lambda c, i: (F.get(places, i) * SIZE + F.get(places, i + 1)) * SIZE + c)
+
+    def runs(p: Column) -> Column:
+        return F.transform(
+            F.slice(p, 3, F.greatest(F.size(p) - 2, F.lit(0))), lambda c, i: (F.get(p, i) * SIZE + F.get(p, i + 1)) * SIZE + c)
+
+    # The outer array holds the places, so they are worked out once and not again for each character.
+    return F.flatten(F.transform(F.array(places), runs))
 
 
 def _model(decided: DataFrame) -> Column | None:
@@ -104,8 +108,8 @@ def judge_urls(pages: DataFrame) -> DataFrame:
             F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
         good, bad = sides["allow"], sides["block"]
         bound = (good["mean"] * (bad.spread + 1e-9) + bad["mean"] * (good.spread + 1e-9)) / (good.spread + bad.spread + 2e-9)
-        score = mean(_codes(F.col("url")))
-    rows = rows.withColumn("score", score)
+        score = mean(F.col("codes"))
+    rows = rows.withColumn("codes", _codes(F.col("url"))).withColumn("score", score)
     blocked = (F.col("score") < bound) & (F.col("url") != "")
     return rows.select(
         "page_id", "host", "path", F.col("by_rule.rule").alias("rule"),
