@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from metavault.functions import ddl as ddl_text
 from metavault.functions.normalize import drop_volatile as drop_volatile_columns
 from metavault.functions.normalize import normalize_nulls as normalize_null_strings
-from metavault.jobs.params import managed_location, replica_of, replicated_catalogs, source_catalog
+from metavault.jobs.params import managed_location, replica_of, replicated_catalogs, source_catalog, stored_catalog
 from metavault.operators import catalog_audit, enrich, filters, restore_log
-from metavault.plans import backup, compare, restore, teardown, views
+from metavault.plans import backup, changes, compare, managed, replica_sync, restore, teardown, views
 from metavault.session import new_run_root
-from metavault.sources import snapshot
+from metavault.sources import snapshot, stored_backup
 from metavault.sources.tables import RELATION_FILES, load_relations, read_table
 from metavault.sources.tables import scan_relation as scan_stored
 from metavault.sources.views_export import export_views as export_view_definitions
@@ -258,21 +258,33 @@ def plan_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
     return teardown.plan_teardown(tables, schemata, source_catalog(spark, data_dir))
 
 
-class _Backup:
-    """A catalog backed up into a new root: the catalog, the root, the written relations and the dump."""
+# Session setting that names the root of the catalog's backup; each run takes a new root without it.
+BACKUP_ROOT_SETTING = "metavault.backup_root"
+
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+class _Backup:
+    """The catalog's backup: its catalog, root and written relations.
+
+    A named root that already holds a backup is read as it is, so a restore
+    needs nothing of the lost source; ``fresh`` replaces it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, fresh: bool = False):
+        named = spark.conf.get(BACKUP_ROOT_SETTING, None)
+        self.root = named or new_run_root(spark, "catalog-backup")
+        if named and not fresh and snapshot.has_relation(spark, named, "catalogs"):
+            self.written = {name: snapshot.read_snapshot(spark, named, name) for name in RELATION_FILES}
+            self.catalog = self.written["catalogs"].agg(F.min("catalog_name")).first()[0]
+            return
         self.catalog = source_catalog(spark, data_dir)
-        self.root = new_run_root(spark, "catalog-backup")
-        self.dump = load_relations(spark, data_dir)
         describe, captures = _t(spark, data_dir, "describe_output"), _t(spark, data_dir, "ddl_captures")
         # Each relation read back by path with its written schema.
-        self.written = backup.write_backup(self.dump, describe, captures, self.catalog, self.root)
+        self.written = backup.write_backup(load_relations(spark, data_dir), describe, captures, self.catalog, self.root)
 
 
 def backup_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up C into a new root; the capture failures read back from the written tables relation."""
-    return backup.backup_failures(_Backup(spark, data_dir).written["tables"])
+    """Back up C, replacing an earlier backup at a named root; the capture failures read back from it."""
+    return backup.backup_failures(_Backup(spark, data_dir, fresh=True).written["tables"])
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +315,7 @@ def restore_plan_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compare_with_backup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     saved = _Backup(spark, data_dir)
-    live = {name: snapshot.scope_rows(df, replica_of(saved.catalog)) for name, df in saved.dump.items()}
+    live = {name: snapshot.scope_rows(df, replica_of(saved.catalog)) for name, df in load_relations(spark, data_dir).items()}
     names = live["tables"].where(F.col("table_schema") == INFO_SCHEMA).select(F.col("table_name").alias("relation_name"))
     return compare.compare_catalog(saved.written, live, names)
 
@@ -440,6 +452,55 @@ def view_dependency_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_dependency_order(_t(spark, data_dir, "info_views").where(F.col("table_catalog") == c))
 
 
+# Jobs on a stored backup
+
+
+def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the production restore of a lost catalog from its stored backup; nothing else is read."""
+    saved = stored_backup.stored_objects(spark, data_dir) | stored_backup.stored_grants(spark, data_dir)
+    c = stored_catalog(spark, saved["catalogs"])
+    t = replica_of(c)
+    return restore.restore_plan(saved, saved["tables"], c, t, managed_location(t), test_mode=False)
+
+
+def compare_with_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the live catalog C_dr with the stored backup of C: one verdict row per relation."""
+    c = source_catalog(spark, data_dir)
+    saved = {name: snapshot.scope_rows(df, c) for name, df in stored_backup.stored_relations(spark, data_dir).items()}
+    live = {name: snapshot.scope_rows(df, replica_of(c)) for name, df in load_relations(spark, data_dir).items()}
+    names = live["tables"].where(F.col("table_schema") == INFO_SCHEMA).select(F.col("table_name").alias("relation_name"))
+    return compare.compare_catalog(saved, live, names)[0]
+
+
+def backup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that changed in C between its backup from the dump and the stored later one."""
+    c = source_catalog(spark, data_dir)
+    earlier = backup.enriched_relations(
+        load_relations(spark, data_dir), _t(spark, data_dir, "describe_output"), _t(spark, data_dir, "ddl_captures"), c)
+    later = {name: snapshot.scope_rows(df, c) for name, df in stored_backup.stored_relations(spark, data_dir).items()}
+    return changes.backup_changes(earlier, later)
+
+
+def plan_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan only the statements that the existing replica C_dr needs to match C."""
+    c = source_catalog(spark, data_dir)
+    return replica_sync.plan_replica_sync(load_relations(spark, data_dir), _enriched(spark, data_dir), c, replica_of(c))
+
+
+def plan_managed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the recovery of the managed tables of a stored backup by cloning their data."""
+    tables = stored_backup.stored_objects(spark, data_dir)["tables"]
+    c = stored_catalog(spark, tables)
+    return managed.plan_managed_tables(tables, c, replica_of(c), managed_location(c) + "/")
+
+
+def view_restore_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create statements of a stored backup's views for the target catalog, in dependency order."""
+    stored = _t(spark, data_dir, "later_views")
+    c = stored_catalog(spark, stored)
+    return views.view_restore_statements(stored, c, replica_of(c))
+
+
 # Restore attempt log
 
 
@@ -463,5 +524,6 @@ def retry_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the tables whose latest attempt failed as relation tables_error under a new root."""
-    return restore.write_failures(_attempts(spark, data_dir), _enriched(spark, data_dir), new_run_root(spark, "restore"))
+    """Write the tables whose latest attempt failed as relation tables_error, beside the backup if its root is named."""
+    root = spark.conf.get(BACKUP_ROOT_SETTING, None) or new_run_root(spark, "restore")
+    return restore.write_failures(_attempts(spark, data_dir), _enriched(spark, data_dir), root)

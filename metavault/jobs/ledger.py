@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metavault.operators import reconcile
-from metavault.plans import ledger_backup
+from metavault.plans import ledger_backup, repair
 from metavault.session import new_run_root
 from metavault.sources import partitioned
 from metavault.sources.snapshot import write_snapshot
@@ -106,6 +106,14 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioned.append_rows(later.select(*reversed(later.columns)), location, PARTITION_COLUMNS, rows.schema)
 
 
+def repair_ledger_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the replica copy to a location of its own, then replace its partitions that differ from the primary."""
+    replica = read_table(spark, data_dir, LEDGER).where(F.col("site") == "replica").drop("site")
+    location = new_run_root(spark, "ledger-replica")
+    partitioned.write_partitioned(replica, location, PARTITION_COLUMNS)
+    return repair.repair_partitions(primary_rows(spark, data_dir), location, PARTITION_COLUMNS)
+
+
 def snapshot_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the primary copy as snapshot relation ``ledger_rows`` and verify the written copy."""
     source = primary_rows(spark, data_dir)

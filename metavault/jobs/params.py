@@ -41,6 +41,12 @@ def source_catalog(spark: SparkSession, data_dir: str) -> str:
     return row[0]
 
 
+def stored_catalog(spark: SparkSession, relation: DataFrame) -> str:
+    """The catalog of a stored backup that the jobs on it work on: the named source catalog, else the first by name."""
+    column = "catalog_name" if "catalog_name" in relation.columns else "table_catalog"
+    return spark.conf.get(SOURCE_CATALOG_SETTING, None) or relation.agg(F.min(column)).first()[0]
+
+
 def replica_of(catalog: str) -> str:
     return catalog + REPLICA_SUFFIX
 

@@ -24,11 +24,14 @@ _CATALOG = [
     "restore_status", "retarget_catalog", "retry_queue", "retry_round_summary", "rewrite_ddl_production",
     "scan_relation", "scope_to_catalog", "snapshot_relations", "strip_location", "strip_properties",
     "user_schemas", "validate_snapshot", "view_dependency_order", "write_failures", "write_snapshot",
+    "backup_changes", "compare_with_backup", "plan_managed_tables", "plan_replica_sync", "restore_from_backup",
+    "view_restore_statements",
 ]
 _LEDGER = [
     "append_rows", "approx_partition_drift", "compare_counts", "compare_verdict", "extra_rows",
     "incremental_ledger_backup", "ledger_drift_by_account", "ledger_drift_by_partition", "missing_rows",
-    "reconcile_drifting_partitions", "reconcile_ledger", "replica_load_lag", "snapshot_ledger", "write_partitioned",
+    "reconcile_drifting_partitions", "reconcile_ledger", "replica_load_lag", "repair_ledger_replica", "snapshot_ledger",
+    "write_partitioned",
 ]
 _STREAMS = ["stream_ledger_ingest", "stream_partition_counts", "stream_restore_status"]
 

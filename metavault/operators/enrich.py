@@ -64,6 +64,15 @@ def distinct_captures(ddl_texts: DataFrame) -> DataFrame:
     )
 
 
+def _checked(joined: DataFrame) -> DataFrame:
+    """Keep all rows, but make every plan read the captured text, which is where conflicts are raised.
+
+    Without this filter a count, or a selection of other columns, drops the
+    join and with it the error.
+    """
+    return joined.where(F.length(F.coalesce("captured_ddl", F.lit(""))) >= 0)
+
+
 def attach_table_ddl(tables: DataFrame, describe_rows: DataFrame, ddl_texts: DataFrame) -> DataFrame:
     """Give each capture candidate its location and definition, or mark it 'ERROR'.
 
@@ -71,7 +80,8 @@ def attach_table_ddl(tables: DataFrame, describe_rows: DataFrame, ddl_texts: Dat
     ``ddl = definition``; candidates missing either get 'ERROR' and a NULL
     definition.  Other rows keep their storage value and get ``ddl = 'None'``.
     """
-    joined = tables.join(extract_locations(describe_rows), KEY, "left").join(distinct_captures(ddl_texts), KEY, "left")
+    joined = _checked(
+        tables.join(extract_locations(describe_rows), KEY, "left").join(distinct_captures(ddl_texts), KEY, "left"))
     candidate = is_capture_candidate()
     captured = F.col("location").isNotNull() & F.col("captured_ddl").isNotNull()
     storage = (
@@ -88,7 +98,7 @@ def attach_table_ddl(tables: DataFrame, describe_rows: DataFrame, ddl_texts: Dat
 
 def attach_view_ddl(views: DataFrame, ddl_texts: DataFrame) -> DataFrame:
     """Give each view its captured definition, or 'None' when there is no capture."""
-    joined = views.join(distinct_captures(ddl_texts), KEY, "left")
+    joined = _checked(views.join(distinct_captures(ddl_texts), KEY, "left"))
     return joined.select(
         *[f"`{c}`" for c in views.columns], F.coalesce(F.col("captured_ddl"), F.lit(NO_DEFINITION)).alias("ddl")
     )
@@ -105,18 +115,14 @@ def merge_update(target: DataFrame, updates: DataFrame, keys: list[str], assignm
         F.count(F.lit(1)).alias("_matches"),
         *[F.first(F.col(c), ignorenulls=False).alias(f"_new_{c}") for c in assignments],
     )
-    joined = target.join(reduced, keys, "left")
+    several = F.raise_error(F.concat(F.lit("several update rows match target key "), _key_text(keys))).cast("boolean")
+    # In a filter, so that no selection of columns can drop the check.
+    joined = target.join(reduced, keys, "left").where(F.coalesce(F.when(F.col("_matches") > 1, several), F.lit(True)))
     matched = F.col("_matches").isNotNull()
-    guard = F.when(
-        F.col("_matches") > 1, F.raise_error(F.concat(F.lit("several update rows match target key "), _key_text(keys)))
-    )
     out = []
     for c in target.columns:
         if c in assignments:
-            value = F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(f"`{c}`"))
-            if c == assignments[0]:
-                value = F.coalesce(guard.cast(target.schema[c].dataType), value)
-            out.append(value.alias(c))
+            out.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(f"`{c}`")).alias(c))
         else:
             out.append(F.col(f"`{c}`"))
     return joined.select(*out)

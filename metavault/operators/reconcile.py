@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from metavault.session import new_run_root
+
 BACKUP_COUNT = "_backup_n"
 LIVE_COUNT = "_live_n"
 
@@ -324,7 +326,17 @@ def drift_in_flagged_groups(tagged: DataFrame, group: list[str]) -> DataFrame:
     unflagged partitions from the second scan.  A group left out has equal
     fingerprints, which for different bags needs two 64-bit hash-sum
     collisions at once.
+
+    The flagged groups are written out first: their size is then known, and
+    Spark broadcasts them instead of shuffling the table.  Rows with a NULL in
+    ``group`` match no key and are always compared.
     """
-    flagged = fingerprint_drift_tagged(tagged, group).select(*[_n(g) for g in group])
-    narrowed = tagged.join(flagged, group, "left_semi").select(*[_n(c) for c in tagged.columns])
-    return drift_tagged(narrowed)
+    spark = tagged.sparkSession
+    keys = new_run_root(spark, "flagged-groups")
+    fingerprint_drift_tagged(tagged, group).select(*[_n(g) for g in group]).write.parquet(keys)
+    columns = [_n(c) for c in tagged.columns]
+    narrowed = tagged.join(spark.read.parquet(keys), group, "left_semi").select(*columns)
+    missing = _q(group[0]).isNull()
+    for g in group[1:]:
+        missing = missing | _q(g).isNull()
+    return drift_tagged(narrowed.unionByName(tagged.where(missing)))

@@ -11,6 +11,16 @@ from metavault.operators.filters import KEY
 from metavault.sources.snapshot import read_snapshot, scope_rows, write_snapshots
 
 
+def enriched_relations(
+    relations: dict[str, DataFrame], describe_rows: DataFrame, ddl_texts: DataFrame, catalog: str
+) -> dict[str, DataFrame]:
+    """One catalog's rows of every relation, with locations and definitions attached to tables and views."""
+    scoped = {name: scope_rows(df, catalog) for name, df in relations.items()}
+    scoped["tables"] = attach_table_ddl(scoped["tables"], describe_rows, ddl_texts)
+    scoped["views"] = attach_view_ddl(scoped["views"], ddl_texts)
+    return scoped
+
+
 def write_backup(
     relations: dict[str, DataFrame], describe_rows: DataFrame, ddl_texts: DataFrame, catalog: str, root: str
 ) -> dict[str, DataFrame]:
@@ -23,10 +33,7 @@ def write_backup(
     and rewritten in place.  A rerun into the same root replaces every
     relation.
     """
-    scoped = {name: scope_rows(df, catalog) for name, df in relations.items()}
-    scoped["tables"] = attach_table_ddl(scoped["tables"], describe_rows, ddl_texts)
-    scoped["views"] = attach_view_ddl(scoped["views"], ddl_texts)
-    return write_snapshots(scoped, root)
+    return write_snapshots(enriched_relations(relations, describe_rows, ddl_texts, catalog), root)
 
 
 def backup_failures(written_tables: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from metavault.functions.normalize import VOLATILE_COLUMN_DETAILS, VOLATILE_COLUMNS, normalize_nulls
 from metavault.operators import reconcile
@@ -29,17 +30,6 @@ from metavault.operators.catalog_audit import compare_relation_sets
 from metavault.operators.enrich import exclude_failed, exclude_views
 from metavault.operators.filters import INFORMATION_SCHEMA, capture_failures
 
-RELATIONS = (
-    "catalogs",
-    "schemata",
-    "tables",
-    "views",
-    "columns",
-    "catalog_privileges",
-    "schema_privileges",
-    "table_privileges",
-)
-
 
 class GateFailure(Exception):
     """The two sides do not list the same information-schema relations."""
@@ -62,7 +52,7 @@ def comparison_pair(
         if symmetric:
             b = b.where(user)
     if relation in ("tables", "views"):
-        b = b.drop("ddl")
+        b, l = b.drop("ddl"), l.drop("ddl")
     if relation == "columns":
         b, l = b.drop(*VOLATILE_COLUMN_DETAILS), l.drop(*VOLATILE_COLUMN_DETAILS)
         if backup_failures is not None:
@@ -94,7 +84,12 @@ ROW_TEXT_OPTIONS = {
 
 
 def row_text(df: DataFrame) -> Column:
-    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(df.columns)]), ROW_TEXT_OPTIONS)
+    """A row as JSON, with columns in order of name and map entries in order of key."""
+    values = [
+        F.sort_array(F.map_entries(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, MapType) else F.col(f"`{f.name}`")
+        for f in sorted(df.schema.fields, key=lambda f: f.name)
+    ]
+    return F.to_json(F.struct(*values), ROW_TEXT_OPTIONS)
 
 
 def compare_catalog(
@@ -102,7 +97,6 @@ def compare_catalog(
     live: dict[str, DataFrame],
     live_relation_names: DataFrame,
     symmetric: bool = False,
-    relations: tuple[str, ...] = RELATIONS,
 ) -> tuple[DataFrame, DataFrame]:
     """Gate on relation names, then give one verdict row per relation and all drift rows.
 
@@ -110,7 +104,9 @@ def compare_catalog(
     ``live`` the relations of the restored catalog, ``live_relation_names``
     the live information-schema relation names (column ``relation_name``).
     Raises :class:`GateFailure` listing the names found on one side only;
-    only those few names reach the driver.
+    only those few names reach the driver.  Every relation of the snapshot is
+    compared; one that ``live`` lacks, or a column found on one side only, is
+    an error that names it.
 
     Every relation's compared rows are turned into row text and all
     relations are counted in one grouped aggregate, so a whole catalog is
@@ -122,6 +118,10 @@ def compare_catalog(
     if differing:
         listed = ", ".join(f"{r.relation_name} ({r.side})" for r in differing)
         raise GateFailure(f"information-schema relations differ: {listed}")
+    relations = sorted(snapshot)
+    absent = [r for r in relations if r not in live]
+    if absent:
+        raise GateFailure(f"backed-up relations that the live catalog lacks: {', '.join(absent)}")
     failures = capture_failures(snapshot["tables"])
     tagged = None
     for relation in relations:
@@ -133,6 +133,10 @@ def compare_catalog(
             backup_failures=failures,
             symmetric=symmetric,
         )
+        try:
+            b, l = reconcile.align_columns(b, l)
+        except ValueError as error:
+            raise ValueError(f"{relation}: {error}") from error
         name = F.lit(relation).alias("relation")
         part = b.select(name, row_text(b).alias("row"), F.lit(1).alias("nb"), F.lit(0).alias("nl")).unionByName(
             l.select(name, row_text(l).alias("row"), F.lit(0).alias("nb"), F.lit(1).alias("nl"))

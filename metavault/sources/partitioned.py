@@ -18,6 +18,14 @@ def read_partitioned(spark, location: str, schema: StructType, fmt: str = DEFAUL
     return df.select(*[F.col(f"`{c}`") for c in schema.fieldNames()])
 
 
+def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring each partition's rows together, so that tasks do not each write a file for every partition.
+
+    Adaptive execution merges small partitions and splits large ones.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def write_partitioned(df: DataFrame, location: str, partition_by: list[str], fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Create a new location holding ``df`` partitioned by ``partition_by``.
 
@@ -25,7 +33,7 @@ def write_partitioned(df: DataFrame, location: str, partition_by: list[str], fmt
     back with ``df``'s schema, so partition columns keep their types and place.
     """
     (
-        df.write.format(fmt)
+        _by_partition(df, partition_by).write.format(fmt)
         .mode("errorifexists")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partition_by)
@@ -54,7 +62,7 @@ def append_rows(
     """
     aligned = align_by_name(df, schema.fieldNames())
     (
-        aligned.write.format(fmt)
+        _by_partition(aligned, partition_by).write.format(fmt)
         .mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partition_by)

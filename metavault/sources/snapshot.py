@@ -8,14 +8,14 @@ relation; give each backup its own root when an atomic set is needed.
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metavault.session import local_path
-
 DEFAULT_FORMAT = "parquet"
 
 
@@ -23,19 +23,35 @@ def relation_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _inside(path: str, folder: str) -> bool:
-    a, b = local_path(path), local_path(folder)
-    if a is None or b is None:
-        a, b = path, folder
-    a, b = a.rstrip("/"), b.rstrip("/")
-    return a == b or a.startswith(b + "/")
+def _qualified(spark: SparkSession, path) -> str:
+    """A path with scheme and authority as its file system names it; symbolic links of local ones resolved."""
+    jvm = spark._jvm
+    path = path if not isinstance(path, str) else jvm.org.apache.hadoop.fs.Path(path)
+    full = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path)
+    uri = full.toUri()
+    return "file:" + os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else full.toString().rstrip("/")
+
+
+def input_roots(df: DataFrame) -> list[str]:
+    """The paths that the rows of ``df`` are read from, as given to the reader: a few, however many files they hold."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        if leaves.apply(i).getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaves.apply(i).relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths()
+            roots += [_qualified(df.sparkSession, paths.apply(k)) for k in range(paths.size())]
+    return roots
 
 
 def refuse_own_inputs(df: DataFrame, destination: str) -> None:
-    """Raise when ``destination`` holds any file that ``df`` reads."""
-    clashes = [f for f in df.inputFiles() if _inside(f, destination)]
-    if clashes:
-        raise ValueError(f"refusing to write {destination}: it holds input files of the rows, e.g. {clashes[0]}")
+    """Raise when ``destination`` holds, or lies in, a path that ``df`` reads."""
+    target = _qualified(df.sparkSession, destination)
+    for root in input_roots(df):
+        if (root + "/").startswith(target + "/") or (target + "/").startswith(root + "/"):
+            raise ValueError(f"refusing to write {destination}: the rows are read from {root}")
 
 
 def read_snapshot(
@@ -49,6 +65,17 @@ def read_snapshot(
     return df.select(*[F.col(f"`{c}`") for c in schema.fieldNames()]) if schema is not None else df
 
 
+def has_relation(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a snapshot relation stands under ``root``."""
+    try:
+        read_snapshot(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def write_snapshot(df: DataFrame, root: str, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Replace ``<root>/<name>`` with the rows of ``df`` and return them read back by path."""
     destination = relation_path(root, name)

@@ -70,7 +70,7 @@ def test_conflicting_captures_fail(spark):
     tables = spark.createDataFrame([("c", "s", "t", "EXTERNAL", "o", None, "DELTA", None)], TABLES)
     ddl = spark.createDataFrame([("c", "s", "t", "one"), ("c", "s", "t", "two")], DDL)
     with pytest.raises((PySparkException, Py4JJavaError), match="conflicting"):
-        enrich.attach_table_ddl(tables, spark.createDataFrame([], DESCRIBE), ddl).collect()
+        enrich.attach_table_ddl(tables, spark.createDataFrame([], DESCRIBE), ddl).count()
 
 
 def test_extract_locations_takes_last_location_row(spark):
@@ -97,7 +97,7 @@ def test_merge_update_fails_on_two_matching_updates(spark):
     target = spark.createDataFrame([("a", "o1", "c1", 1)], MERGE)
     updates = spark.createDataFrame([("a", "x", "x", 1), ("a", "y", "y", 1)], MERGE)
     with pytest.raises((PySparkException, Py4JJavaError), match="several update rows"):
-        enrich.merge_update(target, updates, ["k"], ["owner", "comment"]).collect()
+        enrich.merge_update(target, updates, ["k"], ["owner", "comment"]).select("k").count()
 
 
 def test_exclusions_match_schema_and_name_and_keep_nulls(spark):
