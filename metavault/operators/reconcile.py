@@ -333,9 +333,11 @@ def drift_in_flagged_groups(tagged: DataFrame, group: list[str]) -> DataFrame:
     """
     spark = tagged.sparkSession
     keys = new_run_root(spark, "flagged-groups")
-    fingerprint_drift_tagged(tagged, group).select(*[_n(g) for g in group]).write.parquet(keys)
+    fingerprint_drift_tagged(tagged, group).write.parquet(keys)
+    # Every group has rows, but Spark prunes partitions only by a table that is filtered.
+    flagged = spark.read.parquet(keys).where("backup_rows + live_rows > 0").select(*[_n(g) for g in group])
     columns = [_n(c) for c in tagged.columns]
-    narrowed = tagged.join(spark.read.parquet(keys), group, "left_semi").select(*columns)
+    narrowed = tagged.join(flagged, group, "left_semi").select(*columns)
     missing = _q(group[0]).isNull()
     for g in group[1:]:
         missing = missing | _q(g).isNull()

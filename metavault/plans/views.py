@@ -21,7 +21,7 @@ from metavault.session import checkpoint_root
 
 _PART = r"(?:`[^`]*`|[\p{L}\p{Nd}_]+)"
 _NAME = rf"{_PART}(?:\s*\.\s*{_PART}){{0,2}}"
-_ITEM = rf"{_NAME}(?:\s+(?:AS\s+)?{_PART})?"
+_ITEM = rf"{_NAME}(?:\s+(?:AS\s+)?(?!(?:JOIN|FROM)\b){_PART})?"
 # Everything between FROM or JOIN and the end of its comma-separated names.
 READ_LIST = rf"(?i)\b(?:FROM|JOIN)\s+({_ITEM}(?:\s*,\s*{_ITEM})*)"
 # Names that a WITH clause gives to subqueries.
