@@ -216,17 +216,21 @@ def _boundary(sets: DataFrame) -> int:
 
 
 def _postings(sets: DataFrame, boundary: int) -> DataFrame:
-    """Rows (key, doc_id, n, label): two sets that are alike enough have a key in common.
+    """Rows (doc_id, n, label, rest, key): two sets that are alike enough have a key in common.
 
     Order all shingles from rare to common.  Of a set of n shingles that must
     share at least c, the first n - c + k hold k of the shared ones.  Shingles
-    that no other set has come first and need no key.
+    that no other set has come first and need no key.  ``rest`` counts the
+    set's shingles from the key on: the first key that two sets have in common
+    bounds by it how many they can share.
     """
     room = f"int(greatest(0, n - {_least_shared('n')} + 1 - (n - size(shared))))"
     single = sets.where(F.col("n") * 100 >= boundary * PERCENT).selectExpr(
-        "doc_id", "n", "label", f"explode(slice(shared, 1, {room})) as key")
-    double = sets.where(F.col("n") < boundary).selectExpr("doc_id", "n", "label", f"slice(shared, 1, {room} + 1) as s").selectExpr(
-        "doc_id", "n", "label", "explode(flatten(transform(s, (x, i) -> transform(slice(s, i + 2, size(s)), y -> xxhash64(x, y))))) as key")
+        "doc_id", "n", "label", "size(shared) as own", f"posexplode(slice(shared, 1, {room})) as (at, key)").selectExpr(
+        "doc_id", "n", "label", "own - at as rest", "key")
+    double = sets.where(F.col("n") < boundary).selectExpr("doc_id", "n", "label", "size(shared) as own", f"slice(shared, 1, {room} + 1) as s").selectExpr(
+        "doc_id", "n", "label",
+        "inline(flatten(transform(s, (x, i) -> transform(slice(s, i + 2, size(s)), y -> struct(own - i as rest, xxhash64(x, y) as key)))))")
     return single.unionByName(double)
 
 
@@ -235,7 +239,7 @@ def _extremes(sets: DataFrame) -> DataFrame:
 
     Most members of a large group of near copies have one of them in common.
     """
-    return sets.selectExpr("doc_id", "n", "label", "explode(array(array_min(shared), array_max(shared))) as key")
+    return sets.selectExpr("doc_id", "n", "label", "size(shared) as rest", "explode(array(array_min(shared), array_max(shared))) as key")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -276,8 +280,9 @@ def _links(sets: DataFrame) -> DataFrame:
             break
         turn += 1
     open_keys = stored(postings.join(mixed.select("key"), "key"), "open-lists")
-    other = open_keys.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"))
-    pairs = open_keys.join(other, "key").where(f"doc_id < b and label <> other and {near}").select(F.col("doc_id").alias("a"), "b").distinct()
+    other = open_keys.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"), F.col("rest").alias("rest_b"))
+    enough = f"{100 + PERCENT} * least(rest, rest_b) >= {PERCENT} * (n + m)"
+    pairs = open_keys.join(other, "key").where(f"doc_id < b and label <> other and {near} and {enough}").select(F.col("doc_id").alias("a"), "b").distinct()
     found = _alike(pairs, sets)
     return found if links is None else links.union(found)
 
