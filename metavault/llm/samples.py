@@ -17,16 +17,21 @@ def remainder(modulus: int, column: str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: Column) -> pa.Table:
-    """Return up to SAMPLE_ROWS texts of each class as ``text`` and ``label``.
+    """Return up to SAMPLE_ROWS texts of each class as ``text``, ``label`` and ``weight``.
+
+    ``weight`` is the number of labelled documents that a sampled one stands for,
+    so weighted counts follow the classes' shares among all labels.
 
     ``rows`` says which labels may be learnt from.  Labels are picked by a hash
     of their doc_id, so the sample does not depend on partitioning.  Missing
     labels and repeated rows are left out; a document labelled both ways counts as 1.
     """
     known = labels.where(rows & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    sizes = known.groupBy("label").agg(F.greatest(F.count("*") / SAMPLE_ROWS, F.lit(1.0)).alias("weight"))
     picked = None
     for value in (0, 1):
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
         picked = part if picked is None else picked.union(part)
-    found = docs.join(F.broadcast(picked), "doc_id").select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"), "label")
-    return found.dropDuplicates(["doc_id"]).orderBy("doc_id").select("text", "label").toArrow()
+    picked = picked.join(F.broadcast(sizes), "label")
+    found = docs.join(F.broadcast(picked), "doc_id").select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"), "label", "weight")
+    return found.dropDuplicates(["doc_id"]).orderBy("doc_id").select("text", "label", "weight").toArrow()
