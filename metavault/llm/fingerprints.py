@@ -5,6 +5,10 @@ over all documents; rare ones rank first.  Windows that stay the best-ranked of
 their neighbourhood are a text's features.  They go into a chain of Bloom
 filters, and two fingerprints are compared by the overlap of their filters'
 bits beyond what chance gives.
+
+Short texts hold few such windows or none, so they have features from 8-byte
+windows as well.  Those follow in filters of their own, behind an empty one, and
+the kind of features that two texts share more of decides.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +27,15 @@ from metavault.llm import bytehash
 from metavault.llm.tables import stored
 
 WINDOW_BYTES = 64
-#: A feature is the best-ranked window in this many of the runs of as many windows.
-POPULAR = 16
+#: A feature is the best-ranked window in one run of so many that hold it; a run has as many windows as a window has bytes.
+POPULAR = 4
+
+#: Texts under SHORT_BYTES have features from windows of FINE_BYTES too, and under TINY_BYTES from every TINY_WINDOW bytes.
+SHORT_BYTES = 768
+FINE_BYTES = 8
+TINY_BYTES = 64
+TINY_WINDOW = 3
+
 FILTER_BITS = 2048
 FILTER_FEATURES = 128
 FEATURE_BITS = 5
@@ -33,61 +45,64 @@ _LOGS = np.zeros(WINDOW_BYTES + 2, dtype=np.int64)
 _LOGS[1:] = np.round(np.arange(1, WINDOW_BYTES + 2) * np.log2(np.arange(1, WINDOW_BYTES + 2)) * (1 << 20))
 
 
-def entropies(data: np.ndarray) -> np.ndarray:
-    """Entropy of each 64-byte window in whole steps from 0 to ENTROPY_STEPS."""
+def entropies(data: np.ndarray, window: int = WINDOW_BYTES) -> np.ndarray:
+    """Entropy of each window of ``window`` bytes in whole steps from 0 to ENTROPY_STEPS."""
     n = len(data)
-    if n < WINDOW_BYTES:
+    if n < window:
         return np.zeros(0, dtype=np.int64)
     keys = np.sort(data.astype(np.int64) * (n + 1) + np.arange(n))
     rank = np.empty(n, dtype=np.int64)
     rank[keys % (n + 1)] = np.arange(n)
-    gone, come = np.arange(n - WINDOW_BYTES), np.arange(WINDOW_BYTES, n)
+    gone, come = np.arange(n - window), np.arange(window, n)
     # Times that the leaving byte stands in its window, and the entering byte in the rest of the next one.
-    left = np.searchsorted(keys, data[gone].astype(np.int64) * (n + 1) + gone + WINDOW_BYTES) - rank[gone]
+    left = np.searchsorted(keys, data[gone].astype(np.int64) * (n + 1) + gone + window) - rank[gone]
     here = rank[come] - np.searchsorted(keys, data[come].astype(np.int64) * (n + 1) + gone + 1)
-    first = _LOGS[np.bincount(data[:WINDOW_BYTES])].sum()
+    first = _LOGS[np.bincount(data[:window])].sum()
     total = first + np.concatenate([[0], np.cumsum(_LOGS[left - 1] - _LOGS[left] + _LOGS[here + 1] - _LOGS[here])])
-    top = _LOGS[WINDOW_BYTES]
+    top = _LOGS[window]
     return (top - total) * ENTROPY_STEPS // top
 
 
 def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros(ENTROPY_STEPS + 1, dtype=np.int64)
+    seen = np.zeros((2, ENTROPY_STEPS + 1), dtype=np.int64)
     for batch in batches:
-        for texts in bytehash.slices(batch.column("text")):
-            found = entropies(texts.data)
-            # Windows across the border of two texts do not count.
-            end = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[: len(found)]
-            seen += np.bincount(found[np.arange(len(found)) + WINDOW_BYTES <= end], minlength=ENTROPY_STEPS + 1)
-    yield pa.record_batch([pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0])], ["entropy", "n"])
+        column = batch.column("text")
+        short = column.filter(pc.less(pc.binary_length(column), SHORT_BYTES))
+        for kind, (part, window) in enumerate(((column, WINDOW_BYTES), (short, FINE_BYTES))):
+            for texts in bytehash.slices(part):
+                found = entropies(texts.data, window)
+                # Windows across the border of two texts do not count.
+                end = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[: len(found)]
+                seen[kind] += np.bincount(found[np.arange(len(found)) + window <= end], minlength=ENTROPY_STEPS + 1)
+    kind, entropy = np.nonzero(seen)
+    yield pa.record_batch([pa.array(kind), pa.array(entropy), pa.array(seen[kind, entropy])], ["kind", "entropy", "n"])
 
 
 def entropy_ranks(docs: DataFrame) -> np.ndarray:
-    """Rank of each entropy by its frequency over all documents, rare first; never seen ones rank last."""
-    rows = docs.select("text").mapInArrow(_histogram, "entropy long, n long").groupBy("entropy").agg(F.sum("n").alias("n")).collect()
-    seen = np.full(ENTROPY_STEPS + 1, np.iinfo(np.int64).max)
-    for row in rows:
-        seen[row.entropy] = row["n"]
+    """Rank of each entropy by its frequency over all documents, rare first; never seen ones rank last.
+
+    The second row ranks the entropies of 8-byte windows by their frequency over all short documents.
+    """
+    found = docs.select("text").mapInArrow(_histogram, "kind long, entropy long, n long")
+    seen = np.full((2, ENTROPY_STEPS + 1), np.iinfo(np.int64).max)
+    for row in found.groupBy("kind", "entropy").agg(F.sum("n").alias("n")).collect():
+        seen[row.kind, row.entropy] = row["n"]
     # Windows of few distinct bytes are filler, such as rules and blanks, and say little about a text.
-    seen[: ENTROPY_STEPS // 6] = np.iinfo(np.int64).max
-    ranks = np.empty(ENTROPY_STEPS + 1, dtype=np.uint64)
-    ranks[np.argsort(seen, kind="stable")] = np.arange(ENTROPY_STEPS + 1)
+    seen[:, : ENTROPY_STEPS // 6] = np.iinfo(np.int64).max
+    ranks = np.empty((2, ENTROPY_STEPS + 1), dtype=np.uint64)
+    for kind in (0, 1):
+        ranks[kind, np.argsort(seen[kind], kind="stable")] = np.arange(ENTROPY_STEPS + 1)
     return ranks
 
 
-def fingerprint(text: bytes, ranks: np.ndarray) -> np.ndarray:
-    """Chain of Bloom filters, one row of bytes each; an empty text has none."""
-    data = np.frombuffer(text, dtype=np.uint8)
-    if not len(data):
-        return np.zeros((0, FILTER_BITS // 8), dtype=np.uint8)
-    hashes = bytehash.byte_hash(data)
-    best = bytehash.last_least(ranks[entropies(data)] << np.uint64(32), WINDOW_BYTES)
+def _features(data: np.ndarray, hashes: bytehash.RangeHash, window: int, ranks: np.ndarray) -> np.ndarray:
+    best = bytehash.last_least(ranks[entropies(data, window)] << np.uint64(32), window)
     places, times = np.unique(best, return_counts=True)
-    places = places[times >= POPULAR]
-    if len(places):
-        features = hashes.of(places, places + WINDOW_BYTES)
-    else:
-        features = hashes.of(np.array([0]), np.array([len(data)]))
+    places = places[times >= window // POPULAR]
+    return hashes.of(places, places + window)
+
+
+def _filters(features: np.ndarray) -> np.ndarray:
     _, first = np.unique(features, return_index=True)
     features = features[np.sort(first)]
     bits = np.zeros((-(-len(features) // FILTER_FEATURES), FILTER_BITS), dtype=bool)
@@ -97,10 +112,42 @@ def fingerprint(text: bytes, ranks: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1)
 
 
+def fingerprint(text: bytes, ranks: np.ndarray) -> np.ndarray:
+    """Chain of Bloom filters, one row of bytes each; an empty text has none.
+
+    Features of short texts' smaller windows follow behind a row of zeros.
+    """
+    data = np.frombuffer(text, dtype=np.uint8)
+    if not len(data):
+        return np.zeros((0, FILTER_BITS // 8), dtype=np.uint8)
+    hashes = bytehash.byte_hash(data)
+    features, fine = _features(data, hashes, WINDOW_BYTES, ranks[0]), np.zeros(0, dtype=np.uint64)
+    if len(data) < SHORT_BYTES:
+        fine = _features(data, hashes, FINE_BYTES, ranks[1])
+    if len(data) < TINY_BYTES:
+        places = np.arange(max(0, len(data) - TINY_WINDOW + 1))
+        fine = np.concatenate([fine, hashes.of(places, places + TINY_WINDOW)])
+    if len(fine):
+        return np.concatenate([_filters(features), np.zeros((1, FILTER_BITS // 8), dtype=np.uint8), _filters(fine)])
+    return _filters(features if len(features) else hashes.of(np.array([0]), np.array([len(data)])))
+
+
+def _kinds(chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Filters of the large and of the small windows."""
+    border = np.flatnonzero(~chain.any(axis=1))
+    at = border[0] if len(border) else len(chain)
+    return chain[:at], chain[at + 1 :]
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Mean over the shorter chain of the best bit overlap with the other; 1 for equal, 0 against an empty one."""
+    """Overlap of the kind of features that both share more of; 1 for equal, 0 against an empty chain."""
     if a.shape == b.shape and (a == b).all():
         return 1.0
+    return max(_overlap(x, y) for x, y in zip(_kinds(a), _kinds(b)))
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> float:
+    """Mean over the shorter chain of the best bit overlap with the other; 0 against an empty one."""
     if not len(a) or not len(b):
         return 0.0
     if len(a) > len(b):
