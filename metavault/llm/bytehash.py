@@ -29,6 +29,9 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=n
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Every byte kept as it is.
+EXACT = np.arange(256, dtype=np.uint8)
+
 #: Bytes of words made of digits, letters and everything beyond ASCII.
 ALNUM = np.zeros(256, dtype=bool)
 ALNUM[48:58] = ALNUM[65:91] = ALNUM[97:123] = ALNUM[128:] = True
@@ -140,15 +143,15 @@ class Words:
         return RangeHash(self.hashes, WORD_BASE).of(at, at + k), at
 
 
-def words(texts: Texts, kind: np.ndarray) -> Words:
-    """Cut texts into maximal runs of the bytes marked in ``kind``, with A-Z taken as a-z."""
+def words(texts: Texts, kind: np.ndarray, letters: np.ndarray = LOWER) -> Words:
+    """Cut texts into maximal runs of the bytes marked in ``kind``; bytes count as what ``letters`` maps them to."""
     inside = np.zeros(len(texts.data) + 2, dtype=bool)
     inside[1:-1] = kind[texts.data]
     head = np.zeros(len(texts.data) + 1, dtype=bool)
     head[texts.offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | head[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | head[1:])) + 1
-    hashes = byte_hash(LOWER[texts.data]).of(start, end)
+    hashes = byte_hash(letters[texts.data]).of(start, end)
     return Words(start, end, hashes, np.searchsorted(start, texts.offsets))
 
 

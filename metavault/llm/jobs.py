@@ -1,7 +1,8 @@
 """Ready-to-run corpus jobs: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic,
-quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url) as Parquet.
+quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``conversations`` (conv_id, turn, role, text) as Parquet.
 Tokenizer files are looked up in the folder that TOKENIZER_DIR names.
 """
 
@@ -11,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metavault.llm import decontamination, fingerprints, license_scan, quality, repeats, shingle_join, tokens, toxicity, url_filter
+from metavault.llm import decontamination, fingerprints, license_scan, quality, repeats, shingle_join, tokens, toxicity, turn_repair, url_filter, warc, word_runs
 from metavault.llm.samples import remainder
 from metavault.session import new_run_root
 
@@ -79,3 +80,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their word shingles."""
     return shingle_join.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults of each conversation and the cheapest edits that let user and assistant take turns."""
+    return turn_repair.repair_report(table(spark, data_dir, "conversations"))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of each document that repeat the same words, and the text without the repeats."""
+    return word_runs.summarize_runs(table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and report each page's record from them."""
+    path = new_run_root(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
