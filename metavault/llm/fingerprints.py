@@ -41,22 +41,34 @@ FILTER_FEATURES = 128
 FEATURE_BITS = 5
 ENTROPY_STEPS = 1000
 
+#: Documents fingerprinted at once.
+BATCH_ROWS = 500
+
+#: Bytes compared at once, few enough to stay in a core's own cache.
+BLOCK_BYTES = 1 << 15
+
 _LOGS = np.zeros(WINDOW_BYTES + 2, dtype=np.int64)
 _LOGS[1:] = np.round(np.arange(1, WINDOW_BYTES + 2) * np.log2(np.arange(1, WINDOW_BYTES + 2)) * (1 << 20))
 
 
+def _repeats(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each step of the window, how often the leaving byte stands in it, and the entering byte in the rest of the next one."""
+    ahead, behind = np.ones(len(data), dtype=np.uint8), np.zeros(len(data), dtype=np.uint8)
+    for start in range(0, len(data), BLOCK_BYTES):
+        end = start + BLOCK_BYTES
+        for distance in range(1, window):
+            same = data[start : min(end, len(data) - distance)] == data[start + distance : end + distance]
+            ahead[start : start + len(same)] += same
+            behind[start + distance : start + distance + len(same)] += same
+    return ahead[: len(data) - window].astype(np.int64), behind[window:].astype(np.int64)
+
+
 def entropies(data: np.ndarray, window: int = WINDOW_BYTES) -> np.ndarray:
     """Entropy of each window of ``window`` bytes in whole steps from 0 to ENTROPY_STEPS."""
     n = len(data)
     if n < window:
         return np.zeros(0, dtype=np.int64)
-    keys = np.sort(data.astype(np.int64) * (n + 1) + np.arange(n))
-    rank = np.empty(n, dtype=np.int64)
-    rank[keys % (n + 1)] = np.arange(n)
-    gone, come = np.arange(n - window), np.arange(window, n)
-    # Times that the leaving byte stands in its window, and the entering byte in the rest of the next one.
-    left = np.searchsorted(keys, data[gone].astype(np.int64) * (n + 1) + gone + window) - rank[gone]
-    here = rank[come] - np.searchsorted(keys, data[come].astype(np.int64) * (n + 1) + gone + 1)
+    left, here = _repeats(data, window)
     first = _LOGS[np.bincount(data[:window])].sum()
     total = first + np.concatenate([[0], np.cumsum(_LOGS[left - 1] - _LOGS[left] + _LOGS[here + 1] - _LOGS[here])])
     top = _LOGS[window]
@@ -95,11 +107,14 @@ def entropy_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
-def _features(data: np.ndarray, hashes: bytehash.RangeHash, window: int, ranks: np.ndarray) -> np.ndarray:
-    best = bytehash.last_least(ranks[entropies(data, window)] << np.uint64(32), window)
-    places, times = np.unique(best, return_counts=True)
+def _features(texts: bytehash.Texts, hashes: bytehash.RangeHash, window: int, ranks: np.ndarray) -> list[np.ndarray]:
+    """Hashes of each text's features, in their order."""
+    best = bytehash.last_least(ranks[entropies(texts.data, window)] << np.uint64(32), window)
+    # Runs of windows across the border of two texts do not count.
+    end = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[: len(best)]
+    places, times = np.unique(best[np.arange(len(best)) + 2 * window - 1 <= end], return_counts=True)
     places = places[times >= window // POPULAR]
-    return hashes.of(places, places + window)
+    return np.split(hashes.of(places, places + window), np.searchsorted(places, texts.offsets[1:-1]))
 
 
 def _filters(features: np.ndarray) -> np.ndarray:
@@ -112,24 +127,39 @@ def _filters(features: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1)
 
 
-def fingerprint(text: bytes, ranks: np.ndarray) -> np.ndarray:
-    """Chain of Bloom filters, one row of bytes each; an empty text has none.
+def fingerprints(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
+    """For each text a chain of Bloom filters, one row of bytes each; an empty text has none.
 
     Features of short texts' smaller windows follow behind a row of zeros.
     """
-    data = np.frombuffer(text, dtype=np.uint8)
-    if not len(data):
-        return np.zeros((0, FILTER_BITS // 8), dtype=np.uint8)
-    hashes = bytehash.byte_hash(data)
-    features, fine = _features(data, hashes, WINDOW_BYTES, ranks[0]), np.zeros(0, dtype=np.uint64)
-    if len(data) < SHORT_BYTES:
-        fine = _features(data, hashes, FINE_BYTES, ranks[1])
-    if len(data) < TINY_BYTES:
-        places = np.arange(max(0, len(data) - TINY_WINDOW + 1))
-        fine = np.concatenate([fine, hashes.of(places, places + TINY_WINDOW)])
-    if len(fine):
-        return np.concatenate([_filters(features), np.zeros((1, FILTER_BITS // 8), dtype=np.uint8), _filters(fine)])
-    return _filters(features if len(features) else hashes.of(np.array([0]), np.array([len(data)])))
+    out = []
+    for part in bytehash.slices(pa.array(texts, pa.binary())):
+        hashes = bytehash.byte_hash(part.data)
+        sizes = np.diff(part.offsets)
+        large = _features(part, hashes, WINDOW_BYTES, ranks[0])
+        short = np.flatnonzero((sizes > 0) & (sizes < SHORT_BYTES))
+        small = dict(zip(short.tolist(), _fine_features([texts[part.first + i] for i in short], ranks[1])))
+        for i, size in enumerate(sizes.tolist()):
+            if not size:
+                out.append(np.zeros((0, FILTER_BITS // 8), dtype=np.uint8))
+            elif i in small and len(small[i]):
+                out.append(np.concatenate([_filters(large[i]), np.zeros((1, FILTER_BITS // 8), dtype=np.uint8), _filters(small[i])]))
+            else:
+                out.append(_filters(large[i] if len(large[i]) else hashes.of(part.offsets[i : i + 1], part.offsets[i + 1 : i + 2])))
+    return out
+
+
+def _fine_features(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
+    """Features of short texts from smaller windows, and of the shortest ones from every few bytes."""
+    out = []
+    for part in bytehash.slices(pa.array(texts, pa.binary())):
+        hashes = bytehash.byte_hash(part.data)
+        for start, end, fine in zip(part.offsets[:-1], part.offsets[1:], _features(part, hashes, FINE_BYTES, ranks)):
+            if end - start < TINY_BYTES:
+                places = np.arange(start, max(start, end - TINY_WINDOW + 1))
+                fine = np.concatenate([fine, hashes.of(places, places + TINY_WINDOW)])
+            out.append(fine)
+    return out
 
 
 def _kinds(chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,11 +206,17 @@ def _packed(chain: np.ndarray) -> str:
     return base64.b64encode(chain.tobytes()).decode()
 
 
-def _row(number, text: str, following: str, own: np.ndarray, after: np.ndarray, ranks: np.ndarray) -> tuple:
-    changed = edited(text, following)
-    data = changed.encode()
-    other = own if changed == text else fingerprint(data, ranks)
-    return (number, len(text), hashlib.sha256(data).hexdigest(), _packed(own), _packed(other), likeness(own, other), likeness(own, after))
+def _rows(documents: list[tuple], following: list[tuple], ranks: np.ndarray) -> list[tuple]:
+    """Results for documents (number, text, fingerprint), each with the one that follows it."""
+    changed = [edited(text, after[1]).encode() for (_, text, _), after in zip(documents, following)]
+    rows = []
+    for (number, text, own), after, data, other in zip(documents, following, changed, fingerprints(changed, ranks)):
+        rows.append((number, len(text), hashlib.sha256(data).hexdigest(), _packed(own), _packed(other), likeness(own, other), likeness(own, after[2])))
+    return rows
+
+
+def _documents(numbers: list, texts: list[str], ranks: np.ndarray) -> list[tuple]:
+    return list(zip(numbers, texts, fingerprints([text.encode() for text in texts], ranks)))
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -200,29 +236,23 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         """Finish all rows but the last of a partition, whose next document lies elsewhere."""
         from pyspark import TaskContext
 
-        part, table, last, opening = TaskContext.get().partitionId(), ranks.value, None, None
+        part, table, last, opening = TaskContext.get().partitionId(), ranks.value, [], None
         for batch in batches:
-            rows = []
-            for number, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                own = fingerprint(text.encode(), table)
-                if last is None:
-                    opening = (number, text)
-                else:
-                    rows.append((*_row(last[0], last[1], text, last[2], own, table), None, None, None, None))
-                last = (number, text, own)
-            yield _batch(rows)
-        if last is not None:
+            for first in range(0, len(batch), BATCH_ROWS):
+                rows = batch.slice(first, BATCH_ROWS)
+                found = last + _documents(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), table)
+                opening, last = opening or found[0][:2], found[-1:]
+                yield _batch([(*row, None, None, None, None) for row in _rows(found[:-1], found[1:], table)])
+        if last:
             none = (None,) * 7
-            yield _batch([(*none, part, 0, *opening), (*none, part, 1, last[0], last[1])])
+            yield _batch([(*none, part, 0, *opening), (*none, part, 1, *last[0][:2])])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ranks.value
         for batch in batches:
-            rows = []
-            for number, text, following in zip(*(batch.column(c).to_pylist() for c in ("number", "words", "following"))):
-                own, after = fingerprint(text.encode(), table), fingerprint(following.encode(), table)
-                rows.append((*_row(number, text, following, own, after, table), None, None, None, None))
-            yield _batch(rows).select(_NAMES[:7])
+            numbers, texts, following = (batch.column(c).to_pylist() for c in ("number", "words", "following"))
+            rows = _rows(_documents(numbers, texts, table), _documents(numbers, following, table), table)
+            yield _batch([(*row, None, None, None, None) for row in rows]).select(_NAMES[:7])
 
     tied = docs.withColumn("tie", F.xxhash64("text"))
     order = [F.desc("doc_id"), F.desc("tie")]

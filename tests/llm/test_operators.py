@@ -154,9 +154,9 @@ def test_half_edited_short_texts_stay_alike(spark):
     r = random.Random(8)
     texts = [" ".join("".join(r.choices("abcdefghijklmnop", k=r.randint(2, 8))) for _ in range(200))[:size] for size in (12, 20, 40, 63, 64, 100, 141, 200, 283, 400, 767, 768, 1000)]
     ranks = fingerprints.entropy_ranks(spark.createDataFrame([(t,) for t in texts], "text string"))
-    prints = [fingerprints.fingerprint(t.encode(), ranks) for t in texts]
+    prints = fingerprints.fingerprints([t.encode() for t in texts], ranks)
     for i, text in enumerate(texts):
-        changed = fingerprints.fingerprint(fingerprints.edited(text, texts[i - 1]).encode(), ranks)
+        changed = fingerprints.fingerprints([fingerprints.edited(text, texts[i - 1]).encode()], ranks)[0]
         unrelated = max(fingerprints.likeness(prints[i], p) for k, p in enumerate(prints) if k != i)
         assert fingerprints.likeness(prints[i], changed) > max(0.2, unrelated)
 
