@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metavault.functions.sqltext import quote_literal
+
 # A single-quoted literal (backslash escapes the next character; an
 # unterminated literal runs to the end) or a run of text outside literals.
 # Possessive repeats keep the matcher's stack flat however long a literal is.
@@ -73,6 +75,12 @@ def strip_location(ddl: Column) -> Column:
     return F.regexp_replace(ddl, LOCATION_LINE, "")
 
 
+def replace_location(ddl: Column, location: Column) -> Column:
+    """Let every line that :func:`strip_location` would delete name ``location`` instead; line breaks stay."""
+    line = F.concat(F.lit("LOCATION "), quote_literal(location))
+    return F.regexp_replace(ddl, F.lit(LOCATION_LINE.removesuffix(r"\n?")), _replacement_text(line))
+
+
 def needs_partition_recovery(ddl: Column) -> Column:
     """True for a partitioned definition that is not Delta: its partitions must be recovered after create."""
     return ddl.rlike(PARTITIONED_LINE) & ~ddl.rlike(DELTA_LINE)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metavault.jobs import catalog, ledger, streams
+from metavault.jobs import catalog, ledger, recovery, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -33,10 +33,15 @@ _LEDGER = [
     "reconcile_drifting_partitions", "reconcile_ledger", "replica_load_lag", "repair_ledger_replica", "snapshot_ledger",
     "write_partitioned",
 ]
+_RECOVERY = [
+    "access_after_restore", "backup_history", "failback_ledger", "ledger_profile_drift", "relocate_backup", "restore_incidents",
+    "vanished_tables", "views_broken_by_restore",
+]
 _STREAMS = ["stream_ledger_ingest", "stream_partition_counts", "stream_restore_status"]
 
 JOBS: dict[str, Job] = {
     **{name: getattr(catalog, name) for name in _CATALOG},
     **{name: getattr(ledger, name) for name in _LEDGER},
+    **{name: getattr(recovery, name) for name in _RECOVERY},
     **{name: getattr(streams, name) for name in _STREAMS},
 }

@@ -23,7 +23,7 @@ from metavault.session import new_run_root
 BACKUP_COUNT = "_backup_n"
 LIVE_COUNT = "_live_n"
 
-# Copies of one value emitted by one task before the work is spread over tasks.
+# Copies of one value that one task makes in a row.
 REPLICATION_CHUNK = 1_000_000
 
 
@@ -71,7 +71,8 @@ def _canonical(df: DataFrame) -> tuple[DataFrame, dict[str, DataType]]:
     return (df.select(*cols) if maps else df), maps
 
 
-def _restore_maps(df: DataFrame, maps: dict[str, DataType]) -> DataFrame:
+def restore_maps(df: DataFrame, maps: dict[str, DataType]) -> DataFrame:
+    """Turn the sorted entry arrays that stand for map columns back into maps."""
     if not maps:
         return df
     return df.select(*[F.map_from_entries(_q(c)).alias(c) if c in maps else _n(c) for c in df.columns])
@@ -115,7 +116,8 @@ def bag_counts(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _map_types(tagged: DataFrame) -> dict[str, DataType]:
+def map_types(tagged: DataFrame) -> dict[str, DataType]:
+    """Types of the map columns, by name."""
     return {f.name: f.dataType for f in tagged.schema.fields if isinstance(f.dataType, MapType)}
 
 
@@ -128,11 +130,11 @@ def drift_from_counts(counts: DataFrame, maps: dict[str, DataType]) -> DataFrame
         F.when(b > l, F.lit("backup_only")).otherwise(F.lit("live_only")).alias("side"),
         F.abs(b - l).cast("bigint").alias("n"),
     )
-    return _restore_maps(drifted, maps)
+    return restore_maps(drifted, maps)
 
 
 def drift_tagged(tagged: DataFrame) -> DataFrame:
-    return drift_from_counts(bag_counts(tagged), _map_types(tagged))
+    return drift_from_counts(bag_counts(tagged), map_types(tagged))
 
 
 def drift(backup: DataFrame, live: DataFrame) -> DataFrame:
@@ -143,30 +145,22 @@ def drift(backup: DataFrame, live: DataFrame) -> DataFrame:
 def replicate(df: DataFrame, count_column: str) -> DataFrame:
     """Repeat each row ``count_column`` times and drop that column.
 
-    Values with more than ``REPLICATION_CHUNK`` copies are first cut into
-    chunks that are spread round-robin over the shuffle partitions, so one
-    very frequent value does not load a single task with all its copies.
+    Copies are made in chunks that are spread over the tasks, so a very frequent
+    value does not load a single one with all of them.
     """
-    n = F.col(count_column)
+    n, chunk = F.col(count_column).cast("bigint"), F.lit(REPLICATION_CHUNK).cast("bigint")
     others = [_q(c) for c in df.columns if c != count_column]
-    few = df.where(n <= REPLICATION_CHUNK).select(*others, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_copy"))
-    chunk = F.lit(REPLICATION_CHUNK).cast("bigint")
-    many = (
-        df.where(n > REPLICATION_CHUNK)
-        .select(
-            *others,
-            n.alias("_total"),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n / chunk) - 1)).alias("_chunk"),
-        )
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .select(
-            *others,
-            F.explode(
-                F.sequence(F.lit(1), F.least(chunk, F.col("_total") - F.col("_chunk") * chunk).cast("int"))
-            ).alias("_copy"),
-        )
-    )
-    return few.unionByName(many).drop("_copy")
+    chunks = df.select(*others, n.alias("_total"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n / chunk) - 1)).alias("_chunk"))
+    left = F.least(chunk, F.col("_total") - F.col("_chunk") * chunk)
+    return chunks.hint("rebalance").select(*others, F.explode(F.sequence(F.lit(1), left.cast("int"))).alias("_copy")).drop("_copy")
+
+
+def replay(changes: DataFrame, change_column: str) -> DataFrame:
+    """The bag of rows that is left after all changes: each value as often as its changes sum up to."""
+    values = [_q(c) for c in changes.columns if c != change_column]
+    tagged = changes.select(*values, _q(change_column).alias(BACKUP_COUNT), F.lit(0).alias(LIVE_COUNT))
+    left = drift_from_counts(bag_counts(tagged), map_types(tagged))
+    return replicate(left.where(F.col("side") == "backup_only").drop("side"), "n")
 
 
 def _one_side(tagged: DataFrame, side: str) -> DataFrame:

@@ -9,7 +9,7 @@ repeated log rows change nothing and no de-duplication shuffle is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP = ["table_catalog", "table_schema", "table_name", "target_catalog"]
@@ -100,3 +100,41 @@ def retry_round_summary(attempts: DataFrame) -> DataFrame:
             (F.col("tables_attempted") - F.col("succeeded")).cast("bigint").alias("failed"),
         )
     )
+
+
+# Failures further apart than this belong to different incidents.
+INCIDENT_GAP_MINUTES = 30
+
+
+def restore_incidents(attempts: DataFrame, gap_minutes: int = INCIDENT_GAP_MINUTES) -> DataFrame:
+    """Group the failures of each target catalog into incidents: none is more than the gap after the one before it.
+
+    Failures within one stretch of the gap's length always belong together.
+    Each stretch is first reduced to its earliest and latest failure, and only
+    these few rows are put in order, so a target with very many failures loads
+    no single task.  Repeated log rows count once.  A table is unresolved if no
+    attempt for this target ever succeeded; of equally frequent errors the
+    smallest text is the main one.
+    """
+    gap = gap_minutes * 60_000_000
+    micros = F.unix_micros("attempted_at")
+    failures = attempts.where(F.col("error").isNotNull()).select(*GROUP, "attempt", "error", "attempted_at", F.floor(micros / gap).alias("stretch")).distinct()
+
+    within = Window.partitionBy("target_catalog").orderBy("stretch")
+    stretches = attempts.where(F.col("error").isNotNull()).groupBy("target_catalog", F.floor(micros / gap).alias("stretch")).agg(
+        F.min("attempted_at").alias("first"), F.max("attempted_at").alias("last"))
+    since = F.unix_micros("first") - F.unix_micros(F.lag("last").over(within))
+    begins = stretches.withColumn("begin", F.when(since.isNull() | (since > gap), F.col("first")))
+    incidents = begins.select("target_catalog", "stretch", F.last("begin", ignorenulls=True).over(within).alias("started_at"))
+
+    resolved = attempts.where(F.col("error").isNull()).select(*GROUP, F.lit(True).alias("resolved")).distinct()
+    errors = failures.join(incidents, ["target_catalog", "stretch"]).groupBy(*GROUP, "started_at", "error").agg(
+        F.count("*").alias("n"), F.max("attempted_at").alias("ended_at")).join(resolved, GROUP, "left")
+    table = F.struct(*[c for c in GROUP if c != "target_catalog"])
+    totals = errors.groupBy("target_catalog", "started_at").agg(
+        F.max("ended_at").alias("ended_at"), F.sum("n").alias("failures"), F.count_distinct(table).alias("tables"),
+        F.count_distinct(F.when(F.col("resolved").isNull(), table)).alias("unresolved_tables"))
+    main = errors.groupBy("target_catalog", "started_at", "error").agg(F.sum("n").alias("n")).groupBy("target_catalog", "started_at").agg(
+        F.min(F.struct(-F.col("n"), "error")).alias("main"))
+    return totals.join(main, ["target_catalog", "started_at"]).select(
+        "target_catalog", "started_at", "ended_at", "failures", "tables", "unresolved_tables", F.col("main.error").alias("main_error"))

@@ -131,6 +131,12 @@ def restore_levels(views: DataFrame, refs: DataFrame) -> DataFrame:
     )
 
 
+def defined_views(views: DataFrame) -> DataFrame:
+    """User views whose definition (``ddl``) was captured, once each."""
+    ddl = F.col("ddl")
+    return views.where((F.col("table_schema") != INFORMATION_SCHEMA) & ddl.isNotNull() & (ddl != NO_DEFINITION)).select(*KEY, "ddl").dropDuplicates(KEY)
+
+
 def view_restore_statements(views: DataFrame, catalog: str, target: str) -> DataFrame:
     """Create statements of the backed-up user views of ``catalog`` for ``target``, with their restore level.
 
@@ -139,11 +145,7 @@ def view_restore_statements(views: DataFrame, catalog: str, target: str) -> Data
     text.  Created by ascending level, each view finds the views it reads; the
     level is NULL on or behind a ring of views.
     """
-    ddl = F.col("ddl")
-    own = (
-        views.where((F.col("table_catalog") == catalog) & (F.col("table_schema") != INFORMATION_SCHEMA) & ddl.isNotNull() & (ddl != NO_DEFINITION))
-        .select(*KEY, "ddl").dropDuplicates(KEY)
-    )
+    own = defined_views(views.where(F.col("table_catalog") == catalog))
     levels = restore_levels(own, full_name_references(own))
     return own.join(levels, KEY).select(
-        "table_schema", "table_name", F.col("restore_level").alias("level"), retarget_catalog(ddl, catalog, target).alias("statement"))
+        "table_schema", "table_name", F.col("restore_level").alias("level"), retarget_catalog(F.col("ddl"), catalog, target).alias("statement"))
