@@ -465,8 +465,9 @@ def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_with_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the live catalog C_dr with the stored backup of C: one verdict row per relation."""
-    c = source_catalog(spark, data_dir)
-    saved = {name: snapshot.scope_rows(df, c) for name, df in stored_backup.stored_relations(spark, data_dir).items()}
+    stored = stored_backup.stored_relations(spark, data_dir)
+    c = stored_catalog(spark, stored["catalogs"], _t(spark, data_dir, "info_tables"))
+    saved = {name: snapshot.scope_rows(df, c) for name, df in stored.items()}
     live = {name: snapshot.scope_rows(df, replica_of(c)) for name, df in load_relations(spark, data_dir).items()}
     names = live["tables"].where(F.col("table_schema") == INFO_SCHEMA).select(F.col("table_name").alias("relation_name"))
     return compare.compare_catalog(saved, live, names)[0]

@@ -41,10 +41,21 @@ def source_catalog(spark: SparkSession, data_dir: str) -> str:
     return row[0]
 
 
-def stored_catalog(spark: SparkSession, relation: DataFrame) -> str:
-    """The catalog of a stored backup that the jobs on it work on: the named source catalog, else the first by name."""
-    column = "catalog_name" if "catalog_name" in relation.columns else "table_catalog"
-    return spark.conf.get(SOURCE_CATALOG_SETTING, None) or relation.agg(F.min(column)).first()[0]
+def stored_catalog(spark: SparkSession, relation: DataFrame, live: DataFrame | None = None) -> str:
+    """The catalog of a stored backup that the jobs on it work on: the named source catalog, else the first by name.
+
+    With the tables relation ``live``, the first that has a replica there; the source itself may be gone.
+    """
+    chosen = spark.conf.get(SOURCE_CATALOG_SETTING, None)
+    if chosen:
+        return chosen
+    names = relation.select(F.col("catalog_name" if "catalog_name" in relation.columns else "table_catalog").alias("catalog"))
+    if live is not None:
+        names = names.join(replicated_catalogs(live), "catalog", "left_semi")
+    first = names.agg(F.min("catalog")).first()[0]
+    if first is None:
+        raise ValueError("the backup holds no catalog" + (" with a live replica" if live is not None else ""))
+    return first
 
 
 def replica_of(catalog: str) -> str:

@@ -38,7 +38,7 @@ def stream_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per site, year and month, maintained as ledger rows arrive."""
     stream = _source(spark, data_dir, LEDGER)
     root = new_run_root(spark, "partition-counts")
-    query = state_log.write_updates(ledger_stream.partition_counts(stream), f"{root}/log", f"{root}/checkpoint")
+    query = state_log.write_updates(ledger_stream.partition_counts(stream), f"{root}/log", f"{root}/checkpoint", ledger_stream.PARTITION_COUNT_KEYS)
     query.awaitTermination()
     schema = ledger_stream.partition_counts_schema(stream.schema)
     return state_log.read_current(spark, f"{root}/log", ledger_stream.PARTITION_COUNT_KEYS, schema)
@@ -48,7 +48,7 @@ def stream_restore_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's restore state, maintained as attempt-log rows arrive."""
     stream = _source(spark, data_dir, "restore_attempts")
     root = new_run_root(spark, "restore-status")
-    query = state_log.write_updates(restore_stream.restore_state(stream), f"{root}/log", f"{root}/checkpoint")
+    query = state_log.write_updates(restore_stream.restore_state(stream), f"{root}/log", f"{root}/checkpoint", GROUP)
     query.awaitTermination()
     state = state_log.read_current(spark, f"{root}/log", GROUP, restore_stream.STATE_SCHEMA)
     return restore_stream.status_from_state(state)

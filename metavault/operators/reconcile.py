@@ -323,7 +323,7 @@ def drift_in_flagged_groups(tagged: DataFrame, group: list[str]) -> DataFrame:
 
     The flagged groups are written out first: their size is then known, and
     Spark broadcasts them instead of shuffling the table.  Rows with a NULL in
-    ``group`` match no key and are always compared.
+    ``group`` match no key and are compared if any such group differs.
     """
     spark = tagged.sparkSession
     keys = new_run_root(spark, "flagged-groups")
@@ -335,4 +335,6 @@ def drift_in_flagged_groups(tagged: DataFrame, group: list[str]) -> DataFrame:
     missing = _q(group[0]).isNull()
     for g in group[1:]:
         missing = missing | _q(g).isNull()
-    return drift_tagged(narrowed.unionByName(tagged.where(missing)))
+    if not flagged.where(missing).isEmpty():
+        narrowed = narrowed.unionByName(tagged.where(missing))
+    return drift_tagged(narrowed)

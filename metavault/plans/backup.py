@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 
 from metavault.operators.enrich import attach_table_ddl, attach_view_ddl
 from metavault.operators.filters import KEY
-from metavault.sources.snapshot import read_snapshot, scope_rows, write_snapshots
+from metavault.sources.snapshot import DEFAULT_FORMAT, read_snapshot, scope_rows, write_snapshots
 
 
 def enriched_relations(
@@ -22,7 +22,7 @@ def enriched_relations(
 
 
 def write_backup(
-    relations: dict[str, DataFrame], describe_rows: DataFrame, ddl_texts: DataFrame, catalog: str, root: str
+    relations: dict[str, DataFrame], describe_rows: DataFrame, ddl_texts: DataFrame, catalog: str, root: str, fmt: str = DEFAULT_FORMAT
 ) -> dict[str, DataFrame]:
     """Write one catalog's enriched snapshot under ``root``; return every relation read back by path.
 
@@ -33,7 +33,7 @@ def write_backup(
     and rewritten in place.  A rerun into the same root replaces every
     relation.
     """
-    return write_snapshots(enriched_relations(relations, describe_rows, ddl_texts, catalog), root)
+    return write_snapshots(enriched_relations(relations, describe_rows, ddl_texts, catalog), root, fmt)
 
 
 def backup_failures(written_tables: DataFrame) -> DataFrame:
@@ -46,10 +46,10 @@ def backup_failures(written_tables: DataFrame) -> DataFrame:
 
 
 def backup_catalog(
-    relations: dict[str, DataFrame], describe_rows: DataFrame, ddl_texts: DataFrame, catalog: str, root: str
+    relations: dict[str, DataFrame], describe_rows: DataFrame, ddl_texts: DataFrame, catalog: str, root: str, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:
     """Write one catalog's enriched snapshot under ``root`` and return the tables whose capture failed."""
-    return backup_failures(write_backup(relations, describe_rows, ddl_texts, catalog, root)["tables"])
+    return backup_failures(write_backup(relations, describe_rows, ddl_texts, catalog, root, fmt)["tables"])
 
 
 # Columns that restore and compare read from each snapshot relation.
@@ -83,7 +83,7 @@ VALIDATION_SCHEMA = StructType(
 )
 
 
-def validate_snapshot(spark: SparkSession, root: str, required: dict[str, list[str]] = REQUIRED_COLUMNS) -> DataFrame:
+def validate_snapshot(spark: SparkSession, root: str, required: dict[str, list[str]] = REQUIRED_COLUMNS, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """One row per expected relation: whether it exists under ``root`` and which required columns it lacks.
 
     Only each relation's schema is read (file footers), not its rows.
@@ -91,7 +91,7 @@ def validate_snapshot(spark: SparkSession, root: str, required: dict[str, list[s
     results = []
     for relation in sorted(required):
         try:
-            columns = set(read_snapshot(spark, root, relation).columns)
+            columns = set(read_snapshot(spark, root, relation, fmt).columns)
             present = True
         except Exception as error:
             if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):

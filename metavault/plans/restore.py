@@ -20,7 +20,7 @@ from metavault.functions.sqltext import dotted, qualified, quote_ident, quote_li
 from metavault.operators import filters
 from metavault.operators.filters import KEY, NO_DEFINITION
 from metavault.operators.restore_log import GROUP, latest_failures
-from metavault.sources.snapshot import write_snapshot
+from metavault.sources.snapshot import DEFAULT_FORMAT, write_snapshot
 
 PLAN_COLUMNS = ["phase", "object_type", "object_name", "statement", "on_error"]
 
@@ -199,6 +199,6 @@ def failed_restores(attempts: DataFrame, enriched: DataFrame) -> DataFrame:
     return joined.select(*GROUP, "error", F.when(F.col("ddl").isNotNull(), statement).alias("ddl"))
 
 
-def write_failures(attempts: DataFrame, enriched: DataFrame, root: str) -> DataFrame:
+def write_failures(attempts: DataFrame, enriched: DataFrame, root: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Write the failed restores as relation ``tables_error`` under ``root``, replacing any earlier one."""
-    return write_snapshot(failed_restores(attempts, enriched), root, "tables_error")
+    return write_snapshot(failed_restores(attempts, enriched), root, "tables_error", fmt)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,45 @@ def write_partitioned(df: DataFrame, location: str, partition_by: list[str], fmt
     return read_partitioned(df.sparkSession, location, df.schema, fmt)
 
 
+# Kept by Spark's own streaming file sink; files that it doesn't list are invisible to readers.
+SINK_LOG = "_spark_metadata"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
+def refuse_sink_log(spark: SparkSession, location: str) -> None:
+    """Raise when readers of ``location`` would not see files added to it."""
+    if _exists(spark, f"{location.rstrip('/')}/{SINK_LOG}"):
+        raise ValueError(f"{location} was written by a streaming file sink; readers see only the files that its {SINK_LOG} lists")
+
+
+def add_batch(batch: DataFrame, staged: str, location: str, partition_by: list[str]) -> None:
+    """Add a batch's rows to a partitioned Parquet location, once however often this runs with the same ``staged`` folder.
+
+    The rows are written to ``staged`` first.  Once they are all there, their
+    files are moved to the location under their own names.  A run after a stop
+    moves only what is still left.
+    """
+    spark = batch.sparkSession
+    if not _exists(spark, f"{staged}/_SUCCESS"):
+        rows = _by_partition(batch, partition_by).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        rows.partitionBy(*partition_by).parquet(staged)
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    root = new_path(staged)
+    system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    base, files = system.makeQualified(root).toUri().getPath(), system.listFiles(root, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith("part-"):
+            target = new_path(location + file.toUri().getPath().removeprefix(base))
+            system.mkdirs(target.getParent())
+            if not system.rename(file, target):
+                raise OSError(f"cannot move {file} to {target}")
+
+
 def align_by_name(df: DataFrame, columns: list[str]) -> DataFrame:
     """Select ``columns`` from ``df`` by name; raise naming any column found on one side only."""
     have, want = set(df.columns), set(columns)
@@ -60,6 +99,7 @@ def append_rows(
     Each row lands in the partition of its own values, including partitions
     that already hold files; earlier files are left untouched.
     """
+    refuse_sink_log(df.sparkSession, location)
     aligned = align_by_name(df, schema.fieldNames())
     (
         _by_partition(aligned, partition_by).write.format(fmt)

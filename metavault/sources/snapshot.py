@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import is_instance_of
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +33,32 @@ def _qualified(spark: SparkSession, path) -> str:
     return "file:" + os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else full.toString().rstrip("/")
 
 
+FILE_TABLE = "org.apache.spark.sql.execution.datasources.v2.FileTable"
+
+
+def _items(sequence) -> list:
+    """Items of a Scala sequence."""
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
 def input_roots(df: DataFrame) -> list[str]:
-    """The paths that the rows of ``df`` are read from, as given to the reader: a few, however many files they hold."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    """The paths that the rows of ``df`` are read from, as given to the reader: a few, however many files they hold.
+
+    Subqueries count too.  A source that may hold files but doesn't tell which is an error.
+    """
+    plan = df._jdf.queryExecution().analyzed()
     roots = []
-    for i in range(leaves.size()):
-        if leaves.apply(i).getClass().getSimpleName() != "LogicalRelation":
-            continue
-        relation = leaves.apply(i).relation()
-        if relation.getClass().getSimpleName() == "HadoopFsRelation":
-            paths = relation.location().rootPaths()
-            roots += [_qualified(df.sparkSession, paths.apply(k)) for k in range(paths.size())]
-    return roots
+    for leaf in [x for part in [plan, *_items(plan.subqueriesAll())] for x in _items(part.collectLeaves())]:
+        kind = leaf.getClass().getSimpleName()
+        if kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots += _items(leaf.relation().location().rootPaths())
+        elif kind == "HiveTableRelation":
+            roots.append(df.sparkSession._jvm.org.apache.hadoop.fs.Path(leaf.tableMeta().location()))
+        elif kind == "DataSourceV2Relation":
+            if not is_instance_of(df.sparkSession._sc._gateway, leaf.table(), FILE_TABLE):
+                raise ValueError(f"cannot tell which files {leaf.table().name()} is read from")
+            roots += _items(leaf.table().fileIndex().rootPaths())
+    return [_qualified(df.sparkSession, root) for root in roots]
 
 
 def refuse_own_inputs(df: DataFrame, destination: str) -> None:

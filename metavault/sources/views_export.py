@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metavault.operators.filters import KEY
-from metavault.sources.snapshot import write_snapshot
+from metavault.sources.snapshot import DEFAULT_FORMAT, write_snapshot
 
 
 def export_views(
-    views: DataFrame, ddl_texts: DataFrame, catalog: str, location: str | None = None, save: bool = False
+    views: DataFrame, ddl_texts: DataFrame, catalog: str, location: str | None = None, save: bool = False, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:
     """Definitions of one catalog's views as (view_schema, view_name, ddl).
 
@@ -28,4 +28,4 @@ def export_views(
         .select(F.col("table_schema").alias("view_schema"), F.col("table_name").alias("view_name"), "ddl")
         .distinct()
     )
-    return write_snapshot(rows, location, "HMS_views") if save else rows
+    return write_snapshot(rows, location, "HMS_views", fmt) if save else rows

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from metavault.sources.partitioned import add_batch, refuse_sink_log
+
 PARTITION_COUNT_KEYS = ["site", "year", "month"]
 
 
@@ -15,19 +17,20 @@ def ingest(
 ) -> StreamingQuery:
     """Append arriving rows to a partitioned Parquet location, exactly once.
 
-    The file sink records each committed batch in the location's metadata
-    log and the checkpoint records the source offsets, so a stopped query
-    resumes where it left off and readers never see a half-written batch.
-    No watermark is set: a row is never dropped however late it arrives.
+    The location may be new, or hold rows already; other jobs may append to it
+    too.  Each batch is staged below ``checkpoint`` before its files are moved
+    to the location, so a stopped query resumes where it left off.  Readers may
+    see part of a batch while its files are moved.  No watermark is set: a row
+    is never dropped however late it arrives.
     """
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(*partition_by)
-        .outputMode("append")
-    )
+    refuse_sink_log(stream.sparkSession, location)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch, f"{checkpoint.rstrip('/')}/staged/{batch_id}", location.rstrip("/"), partition_by)
+
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(location)
+    return writer.start()
 
 
 def partition_counts(stream: DataFrame) -> DataFrame:

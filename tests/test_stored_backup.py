@@ -114,6 +114,37 @@ def test_snapshot_refuses_its_input_by_any_name(spark, tmp_path):
         with pytest.raises(ValueError, match="refusing"):
             write_snapshot(rows, name, "t")
     assert rows.count() == 3
+    rows.createOrReplaceTempView("own_rows")
+    spark.range(9).createOrReplaceTempView("numbers")
+    hidden = [
+        "select * from numbers where id in (select id from own_rows)", "select (select max(id) from own_rows) as id",
+        "select * from numbers where exists (select 1 from own_rows o where o.id = numbers.id and o.id > (select min(id) from own_rows))",
+    ]
+    for query in hidden:
+        with pytest.raises(ValueError, match="refusing"):
+            write_snapshot(spark.sql(query), str(root), "t")
+    listed = spark.conf.get("spark.sql.sources.useV1SourceList")
+    spark.conf.set("spark.sql.sources.useV1SourceList", "")
+    try:
+        with pytest.raises(ValueError, match="refusing"):
+            write_snapshot(spark.read.parquet(str(root / "t")), str(root), "t")
+    finally:
+        spark.conf.set("spark.sql.sources.useV1SourceList", listed)
+    assert rows.count() == 3
+
+
+def test_comparison_needs_only_the_backup_and_the_replica(spark, tmp_path):
+    dump = tmp_path / "dump"
+    os.mkdir(dump)
+    for file in os.listdir(data_dir("sf0.001")):
+        os.symlink(os.path.join(data_dir("sf0.001"), file), dump / file)
+    lost = jobs.source_catalog(spark, str(dump))
+    for name in [f for f in os.listdir(dump) if f.startswith("info_")]:
+        df = spark.read.parquet(os.path.join(data_dir("sf0.001"), name))
+        os.unlink(dump / name)
+        df.where(df["catalog_name" if "catalog_name" in df.columns else "table_catalog"] != lost).write.parquet(str(dump / name))
+    want = jobs.compare_with_backup(spark, data_dir("sf0.001")).collect()
+    assert sorted(jobs.compare_with_backup(spark, str(dump)).collect()) == sorted(want)
 
 
 def test_restore_needs_only_the_named_backup(spark, tmp_path):
