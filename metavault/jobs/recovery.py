@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metavault.jobs.ledger import LEDGER, PARTITION_COLUMNS, primary_rows
 from metavault.jobs.params import REPLICA_SUFFIX, replicated_catalogs, source_catalog
 from metavault.operators import access, profile, reconcile, renames, restore_log
-from metavault.plans import backup, failback, history, impact, relocate
+from metavault.plans import backup, failback, hash_tree, history, impact, relocate
 from metavault.session import new_run_root
 from metavault.sources import snapshot, stored_backup
 from metavault.sources.tables import load_relations, read_table
@@ -28,6 +28,15 @@ def ledger_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_drift(saved, live, PARTITION_COLUMNS, "amount")
 
 
+def ledger_tree_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both ledger copies with trees of fingerprints, and list the rows that differ by reading only differing buckets."""
+    ledger = read_table(spark, data_dir, LEDGER)
+    roots = {site: new_run_root(spark, f"ledger-{site}") for site in ("primary", "replica")}
+    for site, root in roots.items():
+        hash_tree.write_copy(ledger.where(F.col("site") == site).drop("site"), root, PARTITION_COLUMNS, "entry_id")
+    return hash_tree.copies_drift(spark, *roots.values(), ledger.drop("site").schema, PARTITION_COLUMNS)
+
+
 def backup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record two backups of C, the later one as changes only, and rebuild the catalog's backup as of two dates.
 

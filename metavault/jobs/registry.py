@@ -34,7 +34,7 @@ _LEDGER = [
     "write_partitioned",
 ]
 _RECOVERY = [
-    "access_after_restore", "backup_history", "failback_ledger", "ledger_profile_drift", "relocate_backup", "restore_incidents",
+    "access_after_restore", "backup_history", "failback_ledger", "ledger_profile_drift", "ledger_tree_drift", "relocate_backup", "restore_incidents",
     "vanished_tables", "views_broken_by_restore",
 ]
 _STREAMS = ["stream_ledger_ingest", "stream_partition_counts", "stream_restore_status"]

@@ -277,6 +277,19 @@ def row_fingerprint(row: Column, salt: str) -> Column:
 _PIECES = ((0, (1 << 22) - 1), (22, (1 << 21) - 1), (43, (1 << 21) - 1))
 
 
+def _fingerprint_pieces(row: Column) -> list[Column]:
+    """Two independent hashes of a canonical row, in pieces that can be summed."""
+    hashes = [row_fingerprint(row, salt) for salt in ("fingerprint-1", "fingerprint-2")]
+    return [F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(mask)) for h in hashes for shift, mask in _PIECES]
+
+
+def fingerprint_sums(rows: DataFrame, group: list[str], values: list[str]) -> DataFrame:
+    """Per group its number of rows ``n`` and the sums ``s0``, ``s1``, ... over the columns ``values`` that make up its fingerprint."""
+    pieces = [p.alias(f"s{i}") for i, p in enumerate(_fingerprint_pieces(canonical_row(rows, values)))]
+    summed = rows.select(*[_q(g) for g in group], *pieces)
+    return summed.groupBy(*[_q(g) for g in group]).agg(F.count("*").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(pieces))])
+
+
 def fingerprint_drift_tagged(tagged: DataFrame, group: list[str]) -> DataFrame:
     """Groups whose two versions differ, found from per-group content fingerprints.
 
@@ -292,11 +305,7 @@ def fingerprint_drift_tagged(tagged: DataFrame, group: list[str]) -> DataFrame:
     b, l = F.col(BACKUP_COUNT), F.col(LIVE_COUNT)
     row = canonical_row(tagged, values)
     sign = (b - l).cast("bigint")
-    pieces = []
-    for salt in ("fingerprint-1", "fingerprint-2"):
-        h = row_fingerprint(row, salt)
-        for shift, mask in _PIECES:
-            pieces.append(F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(mask)) * sign)
+    pieces = [p * sign for p in _fingerprint_pieces(row)]
     projected = tagged.select(
         *[_q(g) for g in group], b, l, *[p.alias(f"_p{i}") for i, p in enumerate(pieces)]
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from metavault.jobs import catalog as jobs
+from metavault.jobs import ledger
 from metavault.operators import catalog_audit, enrich
 from metavault.operators.catalog_audit import relation_name_gate
 
@@ -80,3 +83,33 @@ def test_source_catalog_setting_overrides_the_choice(spark):
     finally:
         spark.conf.unset(SOURCE_CATALOG_SETTING)
     assert source_catalog(spark, folder) == default
+
+
+def test_changes_between_a_catalog_and_its_replica(spark, tmp_path):
+    # A small catalog and its replica are made up for the test.
+    tables = [("a", "s", "t", "EXTERNAL", "ana", None, None), ("a_dr", "s", "t", "EXTERNAL", "bo", None, None),
+              ("a", "s", "same", "EXTERNAL", "ana", None, None), ("a_dr", "s", "same", "EXTERNAL", "ana", None, None),
+              ("a", "s", "gone", "EXTERNAL", "cy", "DELTA", None), ("a", "s", "failed", "EXTERNAL", "cy", "DELTA", None)]
+    spark.createDataFrame(tables, TABLES).write.parquet(str(tmp_path / "info_tables.parquet"))
+    key = "table_catalog string, table_schema string, table_name string"
+    columns = [("a", "s", "t", "x", "INT", "int"), ("a_dr", "s", "t", "x", "BIGINT", "bigint"), ("a", "s", "t", "y", "INT", "int"),
+               ("a_dr", "s", "t", "y", "INT", "int"), ("a", "s", "t", "z", "INT", "int")]
+    spark.createDataFrame(columns, key + ", column_name string, data_type string, full_data_type string").write.parquet(str(tmp_path / "info_columns.parquet"))
+    spark.createDataFrame([("a", "s", "gone", 3, "Location", "s3://x/gone")], key + ", pos int, col_name string, data_type string").write.parquet(str(tmp_path / "describe_output.parquet"))
+    spark.createDataFrame([("a", "s", "gone", "CREATE TABLE a.s.gone (x INT)")], key + ", ddl string").write.parquet(str(tmp_path / "ddl_captures.parquet"))
+    rows = lambda job: [tuple(r) for r in job(spark, str(tmp_path)).collect()]
+    assert rows(jobs.owner_drift) == [("s", "t", "ana", "bo")]
+    assert rows(jobs.column_type_drift) == [("s", "t", "x", "INT", "BIGINT", "int", "bigint")]
+    assert rows(jobs.replica_missing_tables) == [("s", "gone", "cy")]
+
+
+def test_ledger_drift_by_partition_account_and_load_day(spark, tmp_path):
+    # Ledger rows are made up for the test.
+    late, early = dt.datetime(2026, 1, 2, 0, 0), dt.datetime(2026, 1, 1, 23, 59, 59, 999999)
+    rows = [(1, late, 2026, 1, "primary"), (1, late, 2026, 1, "primary"), (1, late, 2026, 1, "replica"), (2, early, 2026, 2, "replica"), (2, early, 2026, 2, "other"),
+            (3, early, 2026, 2, "primary"), (3, early, 2026, 2, "replica")]
+    spark.createDataFrame(rows, "account_id int, loaded_at timestamp, year int, month int, site string").write.parquet(str(tmp_path / "ledger_rows.parquet"))
+    got = lambda job: {tuple(r) for r in job(spark, str(tmp_path)).collect()}
+    assert got(ledger.ledger_drift_by_partition) == {(2026, 1, 2, 1, 1, 0, False), (2026, 2, 1, 2, 0, 1, False)}
+    assert got(ledger.ledger_drift_by_account) == {(1, 2, 1, 1, 0, False), (2, 0, 1, 0, 1, False), (3, 1, 1, 0, 0, True)}
+    assert got(ledger.replica_load_lag) == {(late.date(), 2, 1, 1, 0, False), (early.date(), 1, 2, 0, 1, False)}

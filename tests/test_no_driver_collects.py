@@ -10,6 +10,7 @@ import metavault
 # The few places that read small, bounded results on the driver, and why.
 ALLOWED = {
     ("plans/ledger_backup.py", "committed_runs"): "progress records, one per backup run",
+    ("plans/ledger_backup.py", "recopy_late"): "one count per committed run",
     ("plans/history.py", "recorded_backups"): "log records, one per recorded backup",
     ("plans/compare.py", "compare_catalog"): "relation names of a failed gate",
     ("jobs/params.py", "source_catalog"): "one aggregated catalog name",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from metavault.jobs import ledger
 from metavault.jobs.ledger import LEDGER, PARTITION_COLUMNS
 from metavault.operators import access, profile, reconcile, renames, restore_log
-from metavault.plans import failback, history, impact, relocate
+from metavault.plans import failback, hash_tree, history, impact, relocate
 from metavault.sources.snapshot import read_snapshot
 from metavault.sources.tables import read_table
 from tests.helpers import data_dir, normalize
@@ -55,6 +55,29 @@ def test_replicated_rows_are_counted_exactly(spark):
     assert {r.v: r["count"] for r in reconcile.replicate(rows, "n").groupBy("v").count().collect()} == {"a": 2_500_000, "b": 1}
 
 
+# Trees of fingerprints
+
+
+def test_tree_reads_only_buckets_that_differ(spark, tmp_path):
+    schema = "id long, memo string, tags map<string,int>, p int, q int"
+    rows = [(i, str(i % 7), {"a": i, "b": 1}, i % 3, i % 2 or None) for i in range(300)] + [(9, "x", None, None, 1)] * 2
+    changed = [r for r in rows if r[0] != 50] + [(60, "6", {"b": 1, "a": 60}, 0, None), (400, "new", None, 8, 8), (9, "x", None, None, 1)]
+    roots = [str(tmp_path / name) for name in ("backup", "live")]
+    frames = [spark.createDataFrame(r, schema) for r in (rows, changed)]
+    for frame, root in zip(frames, roots):
+        hash_tree.write_copy(frame, root, ["p", "q"], "id", buckets=4)
+    trees = [read_snapshot(spark, root, "tree") for root in roots]
+    differing = {tuple(r)[:3] for r in hash_tree.differing_buckets(*trees, ["p", "q", "_bucket"]).collect()}
+    for root in roots:
+        for folder in (tmp_path / root / "data").glob("p=[0-9]/q=[0-9]/_bucket=*"):
+            p, q, b = (int(part.split("=")[1]) for part in folder.parts[-3:])
+            if (p, q, b) not in differing:
+                for file in folder.glob("part-*"):
+                    file.write_bytes(b"unreadable")
+    got = hash_tree.copies_drift(spark, *roots, frames[0].schema, ["p", "q"])
+    assert bag(got) == bag(reconcile.drift(*frames)) and 0 < len(differing) < 8
+
+
 # Profiles
 
 

@@ -131,3 +131,19 @@ def test_snapshot_format_is_a_parameter(spark, tmp_path):
     back = snapshot.write_snapshot(rows, str(tmp_path), "rel", fmt="orc")
     assert bag(back) == bag(rows)
     assert bag(snapshot.read_snapshot(spark, str(tmp_path), "rel", fmt="orc")) == bag(rows)
+
+
+def test_late_rows_are_copied_with_their_range(spark, tmp_path):
+    # Ledger rows that arrive late are made up for the test.
+    day = lambda d: dt.datetime(2026, 1, d)
+    schema, root = "id int, loaded_at timestamp", str(tmp_path / "late")
+    rows = [(1, day(1)), (2, day(5)), (3, day(9))]
+    source = spark.createDataFrame(rows, schema)
+    for upper in (day(4), day(8), None):
+        ledger_backup.backup_increment(source, root, "loaded_at", upper=upper and upper.replace(tzinfo=dt.timezone.utc))
+    more = spark.createDataFrame([*rows, (4, day(2)), (5, day(5)), (6, day(20))], schema)
+    assert ledger_backup.recopy_late(more, root, "loaded_at") == 2
+    assert bag(ledger_backup.read_increments(spark, root, source.schema)) == bag(more.where("id < 6"))
+    assert ledger_backup.recopy_late(more, root, "loaded_at") == 0
+    ledger_backup.backup_increment(more, root, "loaded_at", upper=None)
+    assert bag(ledger_backup.read_increments(spark, root, source.schema)) == bag(more)
