@@ -190,18 +190,38 @@ def test_longest_url_rule_wins(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages.where("page_id = 2")).collect()} == {"allow"}
 
 
-def test_near_duplicate_groups_match_brute_force(docs, rows, nothing):
+def linked_groups(rows):
+    """Size of each document's shingle set and the smallest number that links lead to, from all pairs."""
     sets = {}
     for n, text, *_ in rows:
         w = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         sets[n] = {tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
     group = {n: n for n in sets if n is not None}
+    links = [(a, b) for a in group for b in group if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     for _ in group:
-        for a in group:
-            for b in group:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[n]] == group[n] for n in group):
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
             break
-    same(shingle_join.near_duplicate_groups(docs).collect(), [(n, len(sets[n]), group.get(n)) for n, *_ in rows])
+    return [(n, len(sets[n]), group.get(n)) for n, *_ in rows]
+
+
+def test_near_duplicate_groups_match_brute_force(docs, rows, nothing):
+    same(shingle_join.near_duplicate_groups(docs).collect(), linked_groups(rows))
     assert shingle_join.near_duplicate_groups(nothing).count() == 0
+
+
+def test_large_groups_of_near_copies_match_brute_force(spark):
+    r = random.Random(6)
+    rows = []
+    for group, edits in enumerate([1, 2, 3, 4]):
+        base = [f"w{r.randint(0, 500)}" for _ in range(130)]
+        for _ in range(90):
+            words = list(base)
+            for at in r.sample(range(130), r.randint(0, edits)):
+                words[at] = f"x{r.random()}"
+            rows.append((len(rows) * 7 % 1000 + 1000 * group, " ".join(words)))
+    got = shingle_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    same(got, linked_groups(rows))
+    assert len({c for *_, c in got}) > 4
