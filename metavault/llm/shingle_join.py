@@ -356,47 +356,60 @@ _ENOUGH = f"{100 + PERCENT} * least(rest, rest_b) >= {PERCENT} * (n + m)"
 
 
 def _linked_blocks(labelled: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Groups (label, label_b) that any two of their documents link.
+    """Groups (label, label_b) that links between any two of their documents connect.
 
-    Documents of one group that have their first hub in common form blocks.  Two
-    blocks of different groups are compared if documents of theirs share a list.
+    Documents that have their first hub in common form blocks.  Two blocks are
+    compared if documents of different groups in them share a list.
     """
     near_hub = hubs.groupBy("doc_id", "label", "n").agg(F.min(F.struct("place", "b")).alias("hub"))
     share = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)
-    parts = near_hub.groupBy("hub", "label").agg(F.ceil(share).alias("parts"))
-    members = stored(near_hub.join(parts, ["hub", "label"]).select("doc_id", "label", F.xxhash64(
-        "hub", "label", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "blocks")
+    parts = near_hub.groupBy("hub").agg(F.ceil(share).alias("parts"))
+    members = stored(near_hub.join(parts, "hub").select("doc_id", "label", F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "blocks")
 
-    inside = hubs.select("key", "doc_id", "n", "rest").distinct().join(members, "doc_id").groupBy("key", "block", "label").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"))
-    other = inside.select("key", *[F.col(c).alias(f"{c}_b") for c in ("block", "label", "least", "most", "rest")])
+    inside = hubs.select("key", "doc_id", "n", "rest").distinct().join(members, "doc_id").groupBy("key", "block").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"))
+    other = inside.select("key", *[F.col(c).alias(f"{c}_b") for c in inside.columns[1:]])
+    apart = "block <= block_b and least(low, low_b) < greatest(high, high_b)"
     near = f"most * 100 >= {PERCENT} * least_b and most_b * 100 >= {PERCENT} * least"
     enough = f"{100 + PERCENT} * least(rest, rest_b) >= {PERCENT} * (least + least_b)"
-    pairs = stored(inside.join(other, "key").where(f"block < block_b and label <> label_b and {near} and {enough}").select("block", "block_b").distinct(), "block-pairs")
+    pairs = stored(inside.join(other, "key").where(f"{apart} and {near} and {enough}").select("block", "block_b").distinct(), "block-pairs")
 
-    sides = pairs.select(F.xxhash64("block", "block_b").alias("pair"), F.explode(F.array("block", "block_b")).alias("block"))
+    sides = pairs.select(F.xxhash64("block", "block_b").alias("pair"), F.explode(F.array_distinct(F.array("block", "block_b"))).alias("block"))
     rows = members.join(sized(stored(sides, "block-sides")), "block").join(sets.select("doc_id", "n", "shared"), "doc_id")
     tasks = 1 + rows.count() // TASK_ROWS
-    return rows.select(F.pmod("pair", F.lit(tasks)).alias("task"), "pair", "label", "n", "shared").groupBy("task").applyInArrow(_compare_blocks, "label long, label_b long").distinct()
+    dealt = rows.select(F.pmod("pair", F.lit(tasks)).alias("task"), "pair", "block", "label", "n", "shared")
+    return dealt.groupBy("task").applyInArrow(_compare_blocks, "label long, label_b long").distinct()
 
 
 def _compare_blocks(rows: pa.Table) -> pa.Table:
-    """For each pair of blocks in ``rows``, the labels of both if any two sets of theirs are alike enough."""
-    rows = rows.combine_chunks().sort_by([("pair", "ascending"), ("label", "ascending")])
-    pair, label, n = (rows.column(c).to_numpy() for c in ("pair", "label", "n"))
+    """Groups that alike sets connect in each pair of blocks (or single block) of ``rows``, as few links as do."""
+    rows = rows.combine_chunks().sort_by([("pair", "ascending"), ("block", "ascending")])
+    pair, block, label, n = (rows.column(c).to_numpy() for c in ("pair", "block", "label", "n"))
     lists = rows.column("shared").combine_chunks()
     bounds, shingles = lists.offsets.to_numpy(), lists.values.to_numpy()
-    first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (label[1:] != label[:-1])))
-    end, found = np.append(first[1:], len(pair)), []
-    for i, j, k in zip(first[::2], first[1::2], end[1::2]):
-        a, b = shingles[bounds[i] : bounds[j]], shingles[bounds[j] : bounds[k]]
+    start = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+    found, root = [], {}
+
+    def top(x: int) -> int:
+        while root.get(x, x) != x:
+            x = root[x]
+        return x
+
+    for i, k in zip(start, np.append(start[1:], len(pair))):
+        j = i + int(np.searchsorted(block[i:k], block[i], side="right"))
+        j, first = (i, k) if j == k else (j, j)  # a single block is compared with itself
+        a, b = shingles[bounds[i] : bounds[first]], shingles[bounds[j] : bounds[k]]
         common = np.intersect1d(a, b)
-        both = np.zeros((j - i, k - j), dtype=np.float32)
-        for start in range(0, len(common), 8192):
-            some = common[start : start + 8192]
-            both += _incidence(a, bounds[i : j + 1], some) @ _incidence(b, bounds[j : k + 1], some).T
-        if (100 * both >= PERCENT * (n[i:j, None] + n[None, j:k] - both)).any():
-            found.append((label[i], label[j]))
+        both = np.zeros((first - i, k - j), dtype=np.float32)
+        for at in range(0, len(common), 8192):
+            some = common[at : at + 8192]
+            both += _incidence(a, bounds[i : first + 1], some) @ _incidence(b, bounds[j : k + 1], some).T
+        alike = (100 * both >= PERCENT * (n[i:first, None] + n[None, j:k] - both)) & (label[i:first, None] != label[None, j:k])
+        for x, y in zip(*np.nonzero(alike)):
+            one, two = top(int(label[i + x])), top(int(label[j + y]))
+            if one != two:
+                root[max(one, two)] = min(one, two)
+                found.append((one, two))
     return pa.table({"label": pa.array([x for x, _ in found], pa.int64()), "label_b": pa.array([y for _, y in found], pa.int64())})
 
 
