@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 #: Odd multipliers of the byte-level and the word-level polynomial.
 BYTE_BASE = 0x9E3779B97F4A7C15
