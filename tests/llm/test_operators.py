@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -56,7 +57,9 @@ def same(got, want):
     assert Counter(map(tuple, got)) == Counter(map(tuple, want))
 
 
-def test_repeats_match_brute_force(docs, rows, nothing):
+@pytest.mark.parametrize("block", [repeats.BLOCK_PHRASES, 1])
+def test_repeats_match_brute_force(docs, rows, nothing, block, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_PHRASES", block)
     data = [(n, (t or "").encode()) for n, t, *_ in rows]
     seen = Counter(t[i : i + 200] for _, t in data for i in range(len(t) - 199))
     want = []
@@ -72,6 +75,17 @@ def test_repeats_match_brute_force(docs, rows, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_suffixes_are_ranked_by_their_first_200_bytes():
+    r = random.Random(3)
+    part = bytes(r.choices(b"ab\xff", k=260))
+    data = b"".join([part, b"x", part[:230], part[10:], b"\x00" * 450, part])
+    ranks = repeats._ranks(np.frombuffer(data, dtype=np.uint8))
+    whole = range(len(data) - 199)
+    order = {s: i for i, s in enumerate(sorted({data[i : i + 200] for i in whole}))}
+    places = sorted({int(ranks[i]) for i in whole})
+    assert [places.index(ranks[i]) for i in whole] == [order[data[i : i + 200]] for i in whole]
+
+
 def test_benchmark_overlap_matches_brute_force(spark, docs, rows, nothing):
     def words(text):
         return [w for w in WORD.findall((text or "").encode().lower())]
