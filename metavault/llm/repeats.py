@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metavault.llm import bytehash
-from metavault.llm.tables import extended, stored
+from metavault.llm.tables import extended, sized, stored
 
 #: Length of a string that counts as repeated, and of the windows that make triggers.
 SPAN_BYTES = 200
@@ -222,7 +222,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.count("*").alias("seen"), F.min(F.struct("text_key", "start", "strings")).alias("at"))
     dictionary = stored(dictionary, "dictionary")
     whole = again.where("blocks is null").select("text_key", "start", "strings").union(
-        again.join(dictionary.where("seen > 1").select("key", "phrase"), ["key", "phrase"], "left_semi").select("text_key", "start", "strings"))
+        again.join(sized(dictionary.where("seen > 1").select("key", "phrase")), ["key", "phrase"], "left_semi").select("text_key", "start", "strings"))
 
     # A phrase may stand in many texts; one place is enough to read its bytes.
     block = F.when(F.col("blocks") > 1, F.pmod("phrase", "blocks") + 1).otherwise(0).cast("int")

@@ -1,10 +1,11 @@
 """Encode texts through a table of distinct words, and decode ids through a table of pieces.
 
-White space never lies inside a token of a word-end vocabulary, so a text's ids
-are those of its words in their order.  Spark counts the distinct words of all
-documents and encodes each once.  The most frequent words, a bounded number,
-go to every task, where ids are joined back by position; the long tail of rare
-words is encoded once per batch.
+White space never lies inside a token of a word-end vocabulary, nor does the
+border between a letter and a full stop, so a text's ids are those of its words
+in their order.  Spark counts the distinct words of all documents and encodes
+each once.  The most frequent words, a bounded number, go to every task, where
+ids are joined back by position; the long tail of rare words is encoded once per
+batch.  Token files need no such table: each task remembers the words it met.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,19 @@ from tokenizers import Tokenizer
 TABLE_WORDS = 200_000
 WORD_CHARS = 64
 
-#: Only these separate words here; the tokenizer itself deals with all other white space.
-BLANKS = re.compile("[ \t\n\r]+")
+#: Words that a task remembers between batches.
+REMEMBERED_WORDS = 400_000
+
+#: Words that the tokenizer itself encodes at a time; each takes about a kilobyte meanwhile.
+ENCODED_TOGETHER = 10_000
+
+#: Letters that stand for themselves alone, and marks between which and a letter every word ends.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+MARKS = '.,!?;:()"'
+
+#: A run of letters or of marks with a certain border on both sides, or else all up to the next blank.
+WORDS = re.compile(rf"[{LETTERS}]++(?=[ \t\n\r{MARKS}]|\Z)|[{MARKS}]++(?=[ \t\n\r{LETTERS}]|\Z)|[^ \t\n\r]+")
+PLAIN = re.compile(f"[{LETTERS}]+")
 
 
 def read_tokenizer(path: str) -> str:
@@ -37,22 +50,47 @@ def read_tokenizer(path: str) -> str:
     return tokenizer.to_str()
 
 
-def _packed(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
-
-
 def _open(definition: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_str(definition)
 
 
+def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """Return a function that gives the packed ids of words as WORDS cuts them.
+
+    Runs of plain letters go straight to the tokenizer's merges, letter by
+    letter in the form that its normalizer and pre-tokenizer give them; this
+    takes a fifth of the time.  The tokenizer deals with all other words itself.
+    """
+    tokenizer = _open(definition)
+    merge = tokenizer.model.tokenize
+    letters = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))[0][0] for c in map(chr, range(256)) if PLAIN.match(c)}
+
+    def encode(words: list[str]) -> list[bytes]:
+        found = [None] * len(words)
+        others = []
+        for i, word in enumerate(words):
+            if PLAIN.fullmatch(word):
+                ids = [token.id for token in merge(word.translate(letters))]
+                found[i] = pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(i)
+        for first in range(0, len(others), ENCODED_TOGETHER):
+            part = others[first : first + ENCODED_TOGETHER]
+            for i, e in zip(part, tokenizer.encode_batch([words[i] for i in part], add_special_tokens=False)):
+                found[i] = pack(f"<{len(e.ids)}I", *e.ids)
+        return found
+
+    return encode
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen = Counter()
         for text in batch.column("text").to_pylist():
-            seen.update(BLANKS.split(text or ""))
+            seen.update(WORDS.findall(text or ""))
         # A word seen once in a batch is most likely rare, and rare words need no place in the table.
-        often = [(w, n) for w, n in seen.items() if n > 1 and 0 < len(w) <= WORD_CHARS]
+        often = [(w, n) for w, n in seen.items() if n > 1 and len(w) <= WORD_CHARS]
         yield pa.record_batch([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
 
 
@@ -61,9 +99,9 @@ def word_table(docs: DataFrame, definition: str) -> dict[str, bytes]:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _open(shared.value)
+        encode_words = word_encoder(shared.value)
         for batch in batches:
-            yield pa.record_batch([batch.column("word"), pa.array(_packed(tokenizer, batch.column("word").to_pylist()), pa.binary())], ["word", "ids"])
+            yield pa.record_batch([batch.column("word"), pa.array(encode_words(batch.column("word").to_pylist()), pa.binary())], ["word", "ids"])
 
     words = docs.select("text").mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     table = words.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).select("word").mapInArrow(encode, "word string, ids binary").toArrow()
@@ -76,12 +114,12 @@ def text_encoder(docs: DataFrame, definition: str) -> Callable[[], Callable[[lis
 
     def make() -> Callable[[list[str]], list[bytes]]:
         definition, table = shared.value
-        tokenizer = _open(definition)
+        encode_words = word_encoder(definition)
 
         def encode(texts: list[str]) -> list[bytes]:
-            split = [BLANKS.split(text or "") for text in texts]
+            split = [WORDS.findall(text or "") for text in texts]
             rare = list({w for words in split for w in words if w not in table})
-            own = dict(zip(rare, _packed(tokenizer, rare)))
+            own = dict(zip(rare, encode_words(rare)))
             return [b"".join([table[w] if w in table else own[w] for w in words]) for words in split]
 
         return encode
@@ -89,6 +127,23 @@ def text_encoder(docs: DataFrame, definition: str) -> Callable[[], Callable[[lis
     return make
 
 
+def remembering_encoder(definition: str) -> Callable[[list[str]], Iterator[bytes]]:
+    """Return an encoder of texts to packed ids that keeps the words it met, up to a bound."""
+    encode_words, known = word_encoder(definition), {}
+
+    def encode(texts: list[str]) -> Iterator[bytes]:
+        for text in texts:
+            words = WORDS.findall(text or "")
+            new = list({w for w in words if w not in known})
+            if len(known) + len(new) > REMEMBERED_WORDS:
+                known.clear()
+                new = list(set(words))
+            known.update(zip(new, encode_words(new)))
+            yield b"".join(map(known.__getitem__, words))
+
+    return encode
+
+
 def pieces(definition: str) -> list[str]:
     """The vocabulary's pieces, by id."""
     tokenizer = Tokenizer.from_str(definition)
@@ -136,13 +191,13 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     the metadata columns.  Rows with equal doc_id are ordered by content, rows
     without one come first.  A null text counts as empty.
     """
-    make = text_encoder(docs, read_tokenizer(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encode, before = TaskContext.get().partitionId(), make(), 0
+        part, encode, before = TaskContext.get().partitionId(), remembering_encoder(shared.value), 0
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.slice(first, 500)

@@ -133,6 +133,16 @@ def test_encoding_matches_whole_text(docs, rows, nothing, tokenizer_path):
     assert tokens.encode_decode(nothing, tokenizer_path).count() == 0
 
 
+def test_words_cut_at_marks_have_the_librarys_ids(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["\u0130. I", "a.<|endoftext|>.b", "foo.,<x \"q\" (it's) don't. 12.5,a e\u0301. \u0958. a\u00a0b.", "\u017ftop. ÀÉ,ß;ÿ? µª.", "\"'s", ".\u0338 a", "x\u0338.", "a\x0b.b", "", None]
+    want = [np.array(e.ids, dtype="<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    definition = tokens.read_tokenizer(path)
+    assert list(tokens.remembering_encoder(definition)(texts)) == want
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    assert list(tokens.remembering_encoder(definition)(texts * 2)) == want * 2
+
+
 def test_token_files_round_trip(spark, docs, rows, nothing, tokenizer_path, tmp_path):
     whole = Tokenizer.from_file(tokenizer_path)
     tokens.write_token_files(docs, tokenizer_path, str(tmp_path / "ids"))
@@ -176,8 +186,6 @@ def test_half_edited_short_texts_stay_alike(spark):
 
 
 def test_entropy_of_every_window():
-    import numpy as np
-
     data = np.frombuffer(invented_texts()[0][4].encode() * 2, dtype=np.uint8)
     for i, got in enumerate(fingerprints.entropies(data)):
         p = np.bincount(data[i : i + 64]) / 64
