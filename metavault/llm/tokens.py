@@ -33,9 +33,10 @@ REMEMBERED_WORDS = 400_000
 #: Words that the tokenizer itself encodes at a time; each takes about a kilobyte meanwhile.
 ENCODED_TOGETHER = 10_000
 
-#: Letters that stand for themselves alone, and marks between which and a letter every word ends.
+#: Letters that stand for themselves alone, and marks between which and a letter every word ends:
+#: those of ASCII but apostrophes, which belong to endings, and < = > |, which combine or make special tokens.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-MARKS = '.,!?;:()"'
+MARKS = re.escape('!"#$%&()*+,-./:;?@[\\]^_`{}~')
 
 #: A run of letters or of marks with a certain border on both sides, or else all up to the next blank.
 WORDS = re.compile(rf"[{LETTERS}]++(?=[ \t\n\r{MARKS}]|\Z)|[{MARKS}]++(?=[ \t\n\r{LETTERS}]|\Z)|[^ \t\n\r]+")
