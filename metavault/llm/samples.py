@@ -1,4 +1,4 @@
-"""Bounded, balanced samples of labelled documents to fit classifiers on."""
+"""Labelled documents to fit classifiers on: all of them, or a bounded, balanced sample."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metavault.llm.tables import sized, stored
+
 #: Most documents per class, and characters of each, that a classifier is fitted on.
 SAMPLE_ROWS = 3_000
 SAMPLE_CHARS = 20_000
@@ -16,6 +18,17 @@ def remainder(modulus: int, column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % modulus, F.lit(0))
 
 
+def known_labels(labels: DataFrame, label: str, rows: Column) -> DataFrame:
+    """One ``label`` per doc_id among the labels that ``rows`` allows; 1 for a document labelled both ways."""
+    return labels.where(rows & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, rows: Column) -> DataFrame:
+    """The whole text and ``label`` of every labelled document; repeated rows of ``docs`` stay."""
+    known = sized(stored(known_labels(labels, label, rows), "known-labels"))
+    return docs.join(known, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: Column) -> pa.Table:
     """Return up to SAMPLE_ROWS texts of each class as ``text``, ``label`` and ``weight``.
 
@@ -26,7 +39,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: Column
     of their doc_id, so the sample does not depend on partitioning.  Missing
     labels and repeated rows are left out; a document labelled both ways counts as 1.
     """
-    known = labels.where(rows & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    known = known_labels(labels, label, rows)
     sizes = known.groupBy("label").agg(F.greatest(F.count("*") / SAMPLE_ROWS, F.lit(1.0)).alias("weight"))
     picked = None
     for value in (0, 1):

@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from metavault.llm import samples
+from metavault.llm import bytehash, samples, toxicity
 from metavault.llm.quality import score_quality
 from metavault.llm.samples import remainder
 from metavault.llm.toxicity import _threshold, score_toxicity
@@ -26,6 +27,20 @@ def test_held_out_rows_are_told_apart(spark, score, label, sign):
     assert score(docs, labels.limit(0), F.lit(True)).count() == len(rows)
 
 
+def test_toxicity_learns_from_every_label_and_whole_texts(spark, monkeypatch):
+    """The telling words stand behind a long start that all texts share."""
+    monkeypatch.setattr(samples, "SAMPLE_ROWS", 10)
+    monkeypatch.setattr(samples, "SAMPLE_CHARS", 50)
+    start = "moss lake stone river " * 10
+    docs = spark.createDataFrame([(n, start + ("rotten" if n % 2 else "gravel")) for n in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic")
+    seen = toxicity._word_counts(toxicity._encoded(samples.labelled_documents(docs.union(docs), labels, "toxic", F.lit(True))))
+    assert seen[0].sum(axis=0).tolist() == [200, 200]
+    words = toxicity._buckets(next(bytehash.slices(pa.array(["rotten gravel moss"]))))[0]
+    assert seen[1].sum(axis=0)[:, words].tolist() == [[0, 200, 200], [200, 0, 200]]
+    assert toxicity.score_toxicity(docs, labels, F.lit(True)).where("predicted <> doc_id % 2").count() == 0
+
+
 def test_threshold_follows_the_mix_of_all_labels(spark, monkeypatch):
     """A word in all 50 toxic texts and in 190 clean ones rejects nothing, however few texts are sampled."""
     docs = spark.createDataFrame([(n, "rotten" if n < 50 or n % 5 == 0 else "moss") for n in range(1000)], "doc_id long, text string")
