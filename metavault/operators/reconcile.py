@@ -3,9 +3,10 @@
 Both versions are tagged and unioned, then grouped once by every compared
 column.  The per-value counts ``b`` (backup) and ``l`` (live) answer every
 question at once: drift rows (``b != l``), the bag differences
-(``max(b - l, 0)`` copies of a value), and the verdict totals.  The group-by
-runs with map-side partial aggregation, so exact repeats collapse before the
-shuffle and a value repeated in a third of all rows costs one row per task.
+(``max(b - l, 0)`` copies of a value), and the verdict totals.  Rows are dealt
+to tasks by value before they are counted, so a task holds the values of its
+part only, however many rows it reads.  Very frequent values are counted where
+they are read: one in a third of all rows costs one row per task.
 
 NULL equals NULL (grouping semantics), strings compare exactly, and map
 columns compare as sets of entries: they are grouped by their sorted entry
@@ -26,6 +27,10 @@ LIVE_COUNT = "_live_n"
 # Copies of one value that one task makes in a row.
 REPLICATION_CHUNK = 1_000_000
 
+# Values fall into this many buckets by their hash; those of buckets with more rows than that count as frequent.
+VALUE_BUCKETS = 1 << 16
+FREQUENT_ROWS = 1_000_000
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -104,16 +109,31 @@ def value_columns(tagged: DataFrame) -> list[str]:
     return [c for c in tagged.columns if c not in (BACKUP_COUNT, LIVE_COUNT)]
 
 
-def bag_counts(tagged: DataFrame) -> DataFrame:
+def bag_counts(tagged: DataFrame, together: list[str] | None = None) -> DataFrame:
     """Per distinct value: its count in the backup (``_backup_n``) and live (``_live_n``) versions.
 
     Map columns stay in their canonical sorted-entry form; callers that show
     values use :func:`drift_from_counts` which turns them back into maps.
+    Values that are equal in the columns ``together`` are counted by the same
+    task, so that grouping by these columns needs no other shuffle.
     """
     canonical, _ = _canonical(tagged)
-    return canonical.groupBy(*[_n(c) for c in value_columns(tagged)]).agg(
-        F.sum(BACKUP_COUNT).alias(BACKUP_COUNT), F.sum(LIVE_COUNT).alias(LIVE_COUNT)
-    )
+    values = [_n(c) for c in value_columns(tagged)]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*values).agg(F.sum(BACKUP_COUNT).alias(BACKUP_COUNT), F.sum(LIVE_COUNT).alias(LIVE_COUNT))
+
+    dealt = [_n(c) for c in together or value_columns(tagged)]
+    bucket = F.pmod(F.xxhash64(*values), F.lit(VALUE_BUCKETS)).alias("_values")
+    frequent = canonical.groupBy(bucket).agg(F.count("*").alias("_rows")).where(F.col("_rows") > FREQUENT_ROWS)
+    if frequent.isEmpty():
+        return counted(canonical.repartition(*dealt))
+    path = new_run_root(tagged.sparkSession, "frequent-values")
+    frequent.select("_values").write.parquet(path)
+    frequent = F.broadcast(tagged.sparkSession.read.parquet(path))
+    parted = canonical.select("*", bucket)
+    rare = parted.join(frequent, "_values", "left_anti").drop("_values").repartition(*dealt)
+    return counted(rare).unionByName(counted(parted.join(frequent, "_values", "left_semi").drop("_values")))
 
 
 def map_types(tagged: DataFrame) -> dict[str, DataType]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections import Counter
 from decimal import Decimal
 
@@ -89,6 +91,31 @@ def test_hot_value_is_spread_and_complete(spark, monkeypatch):
     assert rows(reconcile.missing_rows(backup, live)) == Counter({(1, "hot"): 46, (2, "cold"): 3})
 
 
+def plan_text(df):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
+def test_values_are_counted_after_they_are_dealt_to_tasks(spark):
+    """No task collects all values that it reads: the only shuffle of rows comes before any counting."""
+    rows = spark.createDataFrame([(1, None, Decimal("1.00"), {"a": "1"})], SCHEMA)
+    plan = plan_text(reconcile.bag_counts(reconcile.tag_sides(rows, rows)))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_frequent_values_are_counted_where_they_are_read(spark, monkeypatch):
+    monkeypatch.setattr(reconcile, "FREQUENT_ROWS", 20)
+    backup = spark.createDataFrame([(1, "hot")] * 50 + [(2, None)] * 3 + [(3, "cold")], "id int, name string")
+    live = spark.createDataFrame([(1, "hot")] * 4 + [(3, "cold")], "id int, name string")
+    counts = reconcile.bag_counts(reconcile.tag_sides(backup, live))
+    assert rows(counts) == Counter({(1, "hot", 50, 4): 1, (2, None, 3, 0): 1, (3, "cold", 1, 1): 1})
+    plan = plan_text(counts)
+    assert "Aggregate" in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
 small_rows = st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["a", "b", None])), max_size=12)
 
 
@@ -123,9 +150,6 @@ def test_fingerprint_tells_nulls_positions_and_ignores_map_order(spark):
 
 
 def test_flagged_partitions_are_pruned_and_exact(spark, tmp_path):
-    import contextlib
-    import io
-
     rows = [(i, f"m{i}", 2026, m, s) for m in range(1, 5) for i in range(20) for s in ("primary", "replica")]
     rows = [r for r in rows if not (r[3] == 3 and r[0] == 7 and r[4] == "replica")]
     spark.createDataFrame(rows, "entry_id int, memo string, year int, month int, site string").write.partitionBy(
@@ -135,10 +159,7 @@ def test_flagged_partitions_are_pruned_and_exact(spark, tmp_path):
     out = reconcile.drift_in_flagged_groups(tagged, ["year", "month"])
     assert [tuple(r) for r in out.collect()] == [(7, "m7", 2026, 3, "backup_only", 1)]
     assert rows_of(out) == rows_of(reconcile.drift_tagged(tagged))
-    text = io.StringIO()
-    with contextlib.redirect_stdout(text):
-        out.explain()
-    assert "dynamicpruning" in text.getvalue()
+    assert "dynamicpruning" in plan_text(out)
 
 
 def rows_of(df):
