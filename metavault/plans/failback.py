@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metavault.operators import reconcile
@@ -22,24 +22,29 @@ def merge_copies(tagged: DataFrame, key: str, loaded: str) -> tuple[DataFrame, D
     rows differ.  Repeated rows stay as often as in the copy kept.
     """
     spark = tagged.sparkSession
-    path = new_run_root(spark, "compared-copies")
-    reconcile.bag_counts(tagged).write.parquet(path)
-    counts = spark.read.parquet(path)
+    counts = reconcile.bag_counts(tagged, together=[key])
     primary, replica = F.col(BACKUP_COUNT) > 0, F.col(LIVE_COUNT) > 0
-    entries = counts.groupBy(F.col(key).alias("_key")).agg(
-        F.max(F.when(primary, F.col(loaded))).alias("_primary"), F.max(F.when(replica, F.col(loaded))).alias("_replica"),
-        F.bool_or(primary).alias("_in_primary"), F.bool_or(replica).alias("_in_replica"), F.bool_or(primary != replica).alias("_differs"))
+    entry = Window.partitionBy(F.col(key))
+    entries = counts.select(
+        "*", F.max(F.when(primary, F.col(loaded))).over(entry).alias("_primary"), F.max(F.when(replica, F.col(loaded))).over(entry).alias("_replica"),
+        F.max(primary).over(entry).alias("_in_primary"), F.max(replica).over(entry).alias("_in_replica"), F.max(primary != replica).over(entry).alias("_differs"))
     later = ~F.col("_in_primary") | (F.col("_in_replica") & F.coalesce(F.col("_replica") > F.col("_primary"), F.col("_replica").isNotNull() & F.col("_primary").isNull()))
-    choice = entries.select("_key", later.alias("_from_replica"), (F.col("_in_primary") & F.col("_in_replica") & F.col("_differs")).alias("_conflict"))
-    chosen = counts.join(choice, F.col(key).eqNullSafe(F.col("_key")))
-    kept, other = (F.when(F.col("_from_replica") == side, F.col(LIVE_COUNT)).otherwise(F.col(BACKUP_COUNT)) for side in (True, False))
-    types = reconcile.map_types(tagged)
-
-    def rows(df: DataFrame, n) -> DataFrame:
-        values = df.select(*reconcile.value_columns(tagged), n.alias("_n")).where("_n > 0")
-        return reconcile.replicate(reconcile.restore_maps(values, types), "_n")
-
-    return rows(chosen, kept), rows(chosen.where("_conflict"), other)
+    conflict = F.col("_in_primary") & F.col("_in_replica") & F.col("_differs")
+    kept, other = (F.when(later == side, F.col(LIVE_COUNT)).otherwise(F.col(BACKUP_COUNT)) for side in (True, False))
+    values = reconcile.value_columns(tagged)
+    path = new_run_root(spark, "compared-copies")
+    decided = entries.select(*[F.col(f"`{c}`") for c in values], kept.alias("_kept"), F.when(conflict, other).otherwise(0).alias("_lost"))
+    decided.where("_kept > 0 or _lost > 0").write.parquet(path)
+    decided, types = spark.read.parquet(path), reconcile.map_types(tagged)
+
+    def rows(n: str) -> DataFrame:
+        found = reconcile.restore_maps(decided.where(F.col(n) > 0).select(*[F.col(f"`{c}`") for c in values], n), types)
+        # Only rows with very many copies are spread over tasks; the others stay where they are read.
+        many = F.col(n) > reconcile.REPLICATION_CHUNK
+        few = found.where(~many).select(*[F.col(f"`{c}`") for c in values], F.explode(F.sequence(F.lit(1), F.col(n).cast("int"))).alias("_copy")).drop("_copy")
+        return few if found.where(many).isEmpty() else few.unionByName(reconcile.replicate(found.where(many), n))
+
+    return rows("_kept"), rows("_lost")
 
 
 def failback(tagged: DataFrame, key: str, loaded: str, location: str, partition_by: list[str], conflict_root: str, conflicts: str) -> DataFrame:

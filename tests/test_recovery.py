@@ -1,6 +1,8 @@
 """Backup history, renames, impact, access, profiles and failback, on small catalogs and ledgers made up for these tests."""
 
+import contextlib
 import datetime as dt
+import io
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -240,6 +242,20 @@ def test_relocation_takes_the_longest_prefix(spark):
 # Failback
 
 
+def test_merged_copies_are_read_without_another_shuffle(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a", dt.datetime(2026, 1, 1))] * 5 + [(2, "b", None)], "entry_id int, memo string, loaded_at timestamp")
+    for chunk in (1_000_000, 2):
+        monkeypatch.setattr(reconcile, "REPLICATION_CHUNK", chunk)
+        merged, lost = failback.merge_copies(reconcile.tag_sides(rows, rows.limit(1)), "entry_id", "loaded_at")
+        # Loaded at the same time, so the primary's repeats are kept; equal distinct rows are no conflict.
+        assert bag(merged) == bag(rows) and lost.count() == 0
+        if chunk > 2:
+            text = io.StringIO()
+            with contextlib.redirect_stdout(text):
+                merged.explain()
+            assert "Exchange" not in text.getvalue()
+
+
 def test_failback_keeps_every_entry_and_is_stable(spark, tmp_path):
     schema = "entry_id int, memo string, tags map<string,int>, loaded_at timestamp, year int, site string"
     day = lambda d: dt.datetime(2026, 1, d)
