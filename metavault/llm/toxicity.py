@@ -31,6 +31,12 @@ STEM_BYTES = 6
 #: Standard errors by which a word must lean to one side to count as evidence.
 CHANCE = 2.5
 
+#: Logarithm of the ratio between both classes' shares from which a word counts as a strong signal.
+STRONG = 3.0
+
+#: Bend that every parameter has at least while training, so the nearly random values of an embedding stay unimportant.
+SLACK = 1e-2
+
 DEPTH = 4
 FILTERS = 4
 WIDTHS = (1, 2, 3)
@@ -159,11 +165,11 @@ def _word_counts(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _evidence(texts: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Per word, how surely it speaks for (above 0) or against toxicity, between -1 and 1."""
+    """Per word, how strongly it speaks for (above 0) or against toxicity at least, between -1 and 1."""
     ratio = np.log((seen[1] + 0.5) / (texts[1] + 1)) - np.log((seen[0] + 0.5) / (texts[0] + 1))
-    sure = ratio / np.sqrt(1 / (seen[1] + 0.5) + 1 / (seen[0] + 0.5))
-    # Words that chance explains well enough say nothing.
-    return np.tanh(np.sign(sure) * np.maximum(np.abs(sure) - CHANCE, 0) / 2)
+    error = np.sqrt(1 / (seen[1] + 0.5) + 1 / (seen[0] + 0.5))
+    # What chance explains well enough says nothing, and a slight lean stays slight however many texts show it.
+    return np.tanh(np.sign(ratio) * np.maximum(np.abs(ratio) - CHANCE * error, 0) / STRONG)
 
 
 def _bends(model: Model, table: np.ndarray, ids: np.ndarray, offsets: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -229,7 +235,7 @@ def train(examples: DataFrame, steps: int = 8) -> Model:
     flat, damping = _flat(bare), 0.3
     loss, slope, bend = _summed(encoded, bare, shared, weight)
     for _ in range(steps):
-        moved = flat - np.linalg.solve(bend + damping * np.diag(np.diag(bend) + 1e-9), slope)
+        moved = flat - np.linalg.solve(bend + damping * np.diag(np.diag(bend) + SLACK), slope)
         after = _summed(encoded, _with(bare, moved), shared, weight)
         if after[0] < loss:
             flat, (loss, slope, bend), damping = moved, after, damping / 4

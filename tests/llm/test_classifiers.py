@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ def test_toxicity_learns_from_every_label_and_whole_texts(spark, monkeypatch):
     assert toxicity.score_toxicity(docs, labels, F.lit(True)).where("predicted <> doc_id % 2").count() == 0
 
 
+def test_slight_lean_stays_slight_in_many_texts():
+    """Seen in 44 of 100 toxic texts and 40 of 100 clean ones, a word says little, be there 1,000 texts or a million."""
+    for n in (1_000, 1_000_000):
+        slight, telling = toxicity._evidence(np.array([n, n]), np.array([[40 * n // 100, 0], [44 * n // 100, n // 4]]))
+        assert 0 <= slight < 0.1 and telling > 0.4
+
+
 def test_threshold_follows_the_mix_of_all_labels(spark, monkeypatch):
     """A word in all 50 toxic texts and in 190 clean ones rejects nothing, however few texts are sampled."""
     docs = spark.createDataFrame([(n, "rotten" if n < 50 or n % 5 == 0 else "moss") for n in range(1000)], "doc_id long, text string")
