@@ -5,8 +5,9 @@ column.  The per-value counts ``b`` (backup) and ``l`` (live) answer every
 question at once: drift rows (``b != l``), the bag differences
 (``max(b - l, 0)`` copies of a value), and the verdict totals.  Rows are dealt
 to tasks by value before they are counted, so a task holds the values of its
-part only, however many rows it reads.  Very frequent values are counted where
-they are read: one in a third of all rows costs one row per task.
+part only, and the number of parts grows with the rows.  Very frequent values
+are counted where they are read: one in a third of all rows costs one row per
+task.
 
 NULL equals NULL (grouping semantics), strings compare exactly, and map
 columns compare as sets of entries: they are grouped by their sorted entry
@@ -31,6 +32,9 @@ REPLICATION_CHUNK = 1_000_000
 VALUE_BUCKETS = 1 << 16
 FREQUENT_ROWS = 1_000_000
 
+# Rows whose values one task holds, more or less, while it counts them.
+TASK_ROWS = 1_000_000
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -109,6 +113,14 @@ def value_columns(tagged: DataFrame) -> list[str]:
     return [c for c in tagged.columns if c not in (BACKUP_COUNT, LIVE_COUNT)]
 
 
+def _dealt(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
+    """Deal ``rows`` to tasks by ``columns``, in more parts than the session's setting if ``total`` rows need them."""
+    parts = -(-total // TASK_ROWS)
+    if parts > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(parts, *columns)
+    return rows.repartition(*columns)
+
+
 def bag_counts(tagged: DataFrame, together: list[str] | None = None) -> DataFrame:
     """Per distinct value: its count in the backup (``_backup_n``) and live (``_live_n``) versions.
 
@@ -126,14 +138,15 @@ def bag_counts(tagged: DataFrame, together: list[str] | None = None) -> DataFram
     dealt = [_n(c) for c in together or value_columns(tagged)]
     bucket = F.pmod(F.xxhash64(*values), F.lit(VALUE_BUCKETS)).alias("_values")
     frequent = canonical.groupBy(bucket).agg(F.count("*").alias("_rows")).where(F.col("_rows") > FREQUENT_ROWS)
+    total = tagged.count()
     if frequent.isEmpty():
-        return counted(canonical.repartition(*dealt))
+        return counted(_dealt(canonical, dealt, total))
     path = new_run_root(tagged.sparkSession, "frequent-values")
     frequent.select("_values").write.parquet(path)
     frequent = F.broadcast(tagged.sparkSession.read.parquet(path))
     parted = canonical.select("*", bucket)
-    rare = parted.join(frequent, "_values", "left_anti").drop("_values").repartition(*dealt)
-    return counted(rare).unionByName(counted(parted.join(frequent, "_values", "left_semi").drop("_values")))
+    rare = parted.join(frequent, "_values", "left_anti").drop("_values")
+    return counted(_dealt(rare, dealt, total)).unionByName(counted(parted.join(frequent, "_values", "left_semi").drop("_values")))
 
 
 def map_types(tagged: DataFrame) -> dict[str, DataType]:

@@ -106,6 +106,15 @@ def test_values_are_counted_after_they_are_dealt_to_tasks(spark):
     assert "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_parts_grow_with_the_rows(spark, monkeypatch):
+    """A task holds a bounded part of the values even if the session asks for few shuffle partitions."""
+    monkeypatch.setattr(reconcile, "TASK_ROWS", 10)
+    backup, live = (spark.range(n).selectExpr("cast(id as int) id", "'a' name") for n in (150, 145))
+    counts = reconcile.bag_counts(reconcile.tag_sides(backup, live))
+    assert "hashpartitioning(id" in plan_text(counts) and ", 30)" in plan_text(counts)
+    assert rows(counts) == Counter({(n, "a", 1, int(n < 145)): 1 for n in range(150)})
+
+
 def test_frequent_values_are_counted_where_they_are_read(spark, monkeypatch):
     monkeypatch.setattr(reconcile, "FREQUENT_ROWS", 20)
     backup = spark.createDataFrame([(1, "hot")] * 50 + [(2, None)] * 3 + [(3, "cold")], "id int, name string")
