@@ -115,6 +115,21 @@ def test_parts_grow_with_the_rows(spark, monkeypatch):
     assert rows(counts) == Counter({(n, "a", 1, int(n < 145)): 1 for n in range(150)})
 
 
+@pytest.mark.parametrize(("n", "parts"), [(150, 150), (300, 200), (500, 500)])
+def test_rows_are_written_to_their_parts_as_they_are_read(spark, monkeypatch, n, parts):
+    """Over 200 parts a task would hold all rows that it reads, so there are more only if parts grow too large."""
+    monkeypatch.setattr(reconcile, "TASK_ROWS", 1)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        values = spark.range(n).selectExpr("cast(id as int) id", "'a' name")
+        counts = reconcile.bag_counts(reconcile.tag_sides(values, values.limit(0)))
+        assert f", {parts})" in plan_text(counts)
+        assert rows(counts) == Counter({(i, "a", 1, 0): 1 for i in range(n)})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+
+
 def test_frequent_values_are_counted_where_they_are_read(spark, monkeypatch):
     monkeypatch.setattr(reconcile, "FREQUENT_ROWS", 20)
     backup = spark.createDataFrame([(1, "hot")] * 50 + [(2, None)] * 3 + [(3, "cold")], "id int, name string")
