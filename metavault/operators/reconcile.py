@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from metavault.session import new_run_root
+from metavault.session import direct_parts, new_run_root
 
 BACKUP_COUNT = "_backup_n"
 LIVE_COUNT = "_live_n"
@@ -35,9 +35,6 @@ FREQUENT_ROWS = 1_000_000
 # Rows whose values one task holds, more or less, while it counts them.
 TASK_ROWS = 1_000_000
 
-# Parts that Spark writes rows to as it reads them.  With more, a task first holds all rows that it read.
-DIRECT_PARTS = 200
-
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -119,14 +116,13 @@ def value_columns(tagged: DataFrame) -> list[str]:
 def _dealt(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
     """Deal ``rows`` to tasks by ``columns``, in more parts than the session's setting if ``total`` rows need them.
 
-    No more than ``DIRECT_PARTS`` are made, whatever the setting, as long as
+    No more than ``direct_parts`` are made, whatever the setting, as long as
     twice the usual rows of a part are enough for that.
     """
-    context = rows.sparkSession.sparkContext
-    direct = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", str(DIRECT_PARTS)))
+    direct = direct_parts(rows.sparkSession)
     parts, setting = -(-total // TASK_ROWS), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if max(parts, setting) > direct and total <= 2 * TASK_ROWS * direct:
-        return rows.repartition(max(1, min(direct, max(parts, context.defaultParallelism))), *columns)
+        return rows.repartition(max(1, min(direct, max(parts, rows.sparkSession.sparkContext.defaultParallelism))), *columns)
     if parts > setting:
         return rows.repartition(parts, *columns)
     return rows.repartition(*columns)

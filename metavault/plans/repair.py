@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metavault.operators import reconcile
 from metavault.session import new_run_root
-from metavault.sources.partitioned import MAX_RECORDS_PER_FILE, read_partitioned
+from metavault.sources.partitioned import MAX_RECORDS_PER_FILE, by_partition, read_partitioned
 
 
 def _partition_folder(location: str, values: dict) -> str:
@@ -40,8 +40,7 @@ def repair_partitions(primary: DataFrame, location: str, partition_by: list[str]
         condition = condition & part
     differing = found.where("repaired and backup_rows > 0").select(*partition_by)
     (
-        primary.join(differing.alias("d"), condition, "left_semi")
-        .hint("rebalance", *[F.col(k) for k in partition_by])
+        by_partition(primary.join(differing.alias("d"), condition, "left_semi"), partition_by)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partition_by).parquet(location)
     )

@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Parts that Spark writes rows to as it reads them.  With more, a task first holds all rows that it read.
+DIRECT_PARTS = 200
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "metavault") -> SparkSession:
     """Return a session configured the way the library expects.
@@ -31,6 +34,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
+def direct_parts(spark: SparkSession) -> int:
+    """The most parts a shuffle may have for its tasks not to hold the rows that they read."""
+    return int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", str(DIRECT_PARTS)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metavault.session import direct_parts
 from metavault.sources.snapshot import DEFAULT_FORMAT
 
 # Files are capped so a hot partition is spread over many files, not one.
@@ -18,12 +19,15 @@ def read_partitioned(spark, location: str, schema: StructType, fmt: str = DEFAUL
     return df.select(*[F.col(f"`{c}`") for c in schema.fieldNames()])
 
 
-def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Bring each partition's rows together, so that tasks do not each write a file for every partition.
 
-    Adaptive execution merges small partitions and splits large ones.
+    Adaptive execution merges small partitions and splits large ones.  However
+    many shuffle partitions the session has, tasks don't hold the rows that
+    they read before they deal them out.
     """
-    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+    parts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), direct_parts(df.sparkSession))
+    return df.hint("rebalance", parts, *[F.col(c) for c in partition_by])
 
 
 def write_partitioned(df: DataFrame, location: str, partition_by: list[str], fmt: str = DEFAULT_FORMAT) -> DataFrame:
@@ -33,7 +37,7 @@ def write_partitioned(df: DataFrame, location: str, partition_by: list[str], fmt
     back with ``df``'s schema, so partition columns keep their types and place.
     """
     (
-        _by_partition(df, partition_by).write.format(fmt)
+        by_partition(df, partition_by).write.format(fmt)
         .mode("errorifexists")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partition_by)
@@ -66,7 +70,7 @@ def add_batch(batch: DataFrame, staged: str, location: str, partition_by: list[s
     """
     spark = batch.sparkSession
     if not _exists(spark, f"{staged}/_SUCCESS"):
-        rows = _by_partition(batch, partition_by).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        rows = by_partition(batch, partition_by).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         rows.partitionBy(*partition_by).parquet(staged)
     new_path = spark._jvm.org.apache.hadoop.fs.Path
     root = new_path(staged)
@@ -102,7 +106,7 @@ def append_rows(
     refuse_sink_log(df.sparkSession, location)
     aligned = align_by_name(df, schema.fieldNames())
     (
-        _by_partition(aligned, partition_by).write.format(fmt)
+        by_partition(aligned, partition_by).write.format(fmt)
         .mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partition_by)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -58,6 +59,18 @@ def test_write_partitioned_refuses_existing_location(spark, tmp_path):
     assert bag(partitioned.read_partitioned(spark, location, rows.schema)) == bag(rows)
 
 
+def test_rows_of_a_partition_meet_in_parts_that_are_written_directly(spark, capsys):
+    """Over 200 parts a task would hold all rows that it reads before it writes them to their parts."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for asked, parts in ((400, 200), (12, 12)):
+            spark.conf.set("spark.sql.shuffle.partitions", str(asked))
+            partitioned.by_partition(ledger(spark, [row(1, 0)]), ["year", "month"]).explain()
+            assert re.search(rf"hashpartitioning\(year#\d+, month#\d+, {parts}\), REBALANCE", capsys.readouterr().out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+
+
 def test_append_rows_by_name_into_existing_partitions(spark, tmp_path):
     location = str(tmp_path / "loc")
     early = ledger(spark, [row(1, 0), row(2, 1)])
